@@ -57,6 +57,14 @@ def due_days_between(ts: Column | str, as_of: dt.datetime, tz: str, lo: int, hi:
     return day_window(ts, today - dt.timedelta(days=hi), today - dt.timedelta(days=lo), tz)
 
 
+def due_days_at_least(ts: Column | str, as_of: dt.datetime, tz: str, lo: int) -> Column:
+    """``days_late >= lo``: the local due date is at most the as-of date minus ``lo`` days."""
+    ts = _c(ts)
+    last_day = as_of_date(as_of, tz) - dt.timedelta(days=lo)
+    hi = local_midnight_utc(last_day + dt.timedelta(days=1), tz) + _SLACK
+    return (ts < ntz(hi)) & (local_date(ts, tz) <= F.lit(last_day))
+
+
 def due_on_week_steps(ts: Column | str, as_of: dt.datetime, tz: str, weeks: int = 7,
                       step: int = 7) -> Column:
     """days_late is step * w for some w in 1..weeks."""

@@ -36,10 +36,16 @@ def bib_hold_counts(t: Tables, exact: bool = False) -> DataFrame:
     return t.holds.groupBy(F.col("record_id").alias("bib_record_id")).agg(n.alias("b"))
 
 
-def with_hold_counts(df: DataFrame, t: Tables, exact: bool = False) -> DataFrame:
-    """Add ``a`` and ``b`` (0 when the record has no holds) on item and bib ids."""
-    return (df.join(bib_hold_counts(t, exact), "bib_record_id", "left")
-            .join(item_hold_counts(t, exact), "item_record_id", "left")
+def with_hold_counts(df: DataFrame, t: Tables, exact: bool = False,
+                     counts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Add ``a`` and ``b`` (0 when the record has no holds) on item and bib ids.
+
+    ``counts`` may supply ``(item_hold_counts, bib_hold_counts)`` already computed.
+    """
+    items, bibs = counts if counts is not None else (item_hold_counts(t, exact),
+                                                     bib_hold_counts(t, exact))
+    return (df.join(bibs, "bib_record_id", "left")
+            .join(items, "item_record_id", "left")
             .withColumn("a", F.coalesce("a", F.lit(0).cast("long")))
             .withColumn("b", F.coalesce("b", F.lit(0).cast("long"))))
 

@@ -46,11 +46,14 @@ NOTICE_KEYS = ("patron_no", "item_barcode", "title", "due_date", "item_no", "mon
 DuePredicate = Callable[[Column], Column]
 
 
-def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None) -> DataFrame:
-    """Joined loan rows before grouping, with weights and per-record hold counts.
-
-    Columns: the group keys, ``item_record_id``, ``bib_record_id``, ``a``, ``b`` and the
-    multiplicities ``barcode_rows`` and ``title_rows``.
+def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None,
+                     titles: DataFrame | None = None, barcodes: DataFrame | None = None
+                     ) -> DataFrame:
+    """Joined loan rows before grouping, with their multiplicities.
+
+    Columns: the group keys, ``item_record_id``, ``bib_record_id`` and the multiplicities
+    ``barcode_rows`` and ``title_rows``.  ``titles`` and ``barcodes`` may be supplied already
+    computed (a stream computes them once instead of once per micro-batch).
     """
     loans = t.checkout.select("patron_record_id", "item_record_id", "due_gmt",
                               F.col("loanrule_code_num").alias("loan_rule"),
@@ -65,10 +68,10 @@ def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None) -> Dat
                   "patron_record_id")
             .join(items, "item_record_id")
             .join(record_numbers_of(t, S.ITEM, "item_record_id", "item_num"), "item_record_id")
-            .join(item_barcodes(t), "item_record_id")
+            .join(barcodes if barcodes is not None else item_barcodes(t), "item_record_id")
             .join(item_links(t, primary_only=False).select("item_record_id", "bib_record_id"),
                   "item_record_id"))
-    rows = with_titles(rows, title_candidates(t))
+    rows = with_titles(rows, titles if titles is not None else title_candidates(t))
     rows = rows.join(record_numbers_of(t, S.BIB, "bib_record_id", "bib_num"), "bib_record_id",
                      "left")
     return rows.select(
@@ -77,12 +80,15 @@ def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None) -> Dat
         "item_record_id", "bib_record_id", "barcode_rows", "title_rows")
 
 
+def inflated_sums() -> list[Column]:
+    weight = F.col("barcode_rows") * F.col("title_rows")
+    return [F.sum(inflated_item_holds(weight)).alias("item_holds"),
+            F.sum(inflated_bib_holds(weight)).alias("bib_holds")]
+
+
 def _inflated(rows: DataFrame, t: Tables) -> DataFrame:
     counted = with_hold_counts(rows, t, exact=False)
-    weight = F.col("barcode_rows") * F.col("title_rows")
-    return counted.groupBy(*GROUP_KEYS).agg(
-        F.sum(inflated_item_holds(weight)).alias("item_holds"),
-        F.sum(inflated_bib_holds(weight)).alias("bib_holds"))
+    return counted.groupBy(*GROUP_KEYS).agg(*inflated_sums())
 
 
 def _exact(rows: DataFrame, t: Tables) -> DataFrame:
@@ -101,7 +107,9 @@ def _exact(rows: DataFrame, t: Tables) -> DataFrame:
         *[per_item[k] for k in GROUP_KEYS], "item_holds", "bib_holds")
 
 
-def _notices(groups: DataFrame, as_of: dt.datetime, tz: str, with_days_late: bool) -> DataFrame:
+def notices_from_groups(groups: DataFrame, as_of: dt.datetime, tz: str,
+                        with_days_late: bool) -> DataFrame:
+    """Text forms of aggregated notice groups, hold counts with zero as NULL."""
     cols = [
         record_no(S.PATRON, "patron_num").alias("patron_no"),
         F.col("item_barcode"), F.col("title"),
@@ -123,7 +131,7 @@ def loan_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", exact: bool = F
     """All loan notice groups (optionally restricted by ``due``), with ``days_late``."""
     rows = loan_notice_rows(t, tz, due)
     groups = _exact(rows, t) if exact else _inflated(rows, t)
-    return _notices(groups, as_of, tz, with_days_late)
+    return notices_from_groups(groups, as_of, tz, with_days_late)
 
 
 def sort_notices(df: DataFrame) -> DataFrame:

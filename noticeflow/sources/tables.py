@@ -66,6 +66,17 @@ class Tables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def replace(self, **frames: DataFrame) -> Tables:
+        """The same tables with some replaced, e.g. a stream standing in for a static table."""
+        for name in frames:
+            if name not in SCHEMAS:
+                raise KeyError(f"unknown table {name}")
+
+        def load(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name]
+
+        return Tables(load, check=self._check)
+
     def names(self) -> tuple[str, ...]:
         return TABLE_NAMES
 
