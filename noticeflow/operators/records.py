@@ -52,32 +52,31 @@ def title_candidates(t: Tables) -> DataFrame:
     """
     marc = (t.subfield
             .where((F.col("marc_tag") == S.MARC_TITLE_TAG) & (F.col("tag") == S.MARC_TITLE_SUBFIELD))
-            .groupBy(F.col("record_id").alias("bib_record_id"), F.col("content").alias("raw"))
-            .agg(_count_rows().alias("n")))
+            .select(F.col("record_id").alias("bib_record_id"), F.lit(True).alias("is_marc"),
+                    F.col("content").alias("raw")))
     plain = (t.varfield
              .where((F.col("varfield_type_code") == S.VF_TITLE) & F.col("marc_tag").isNull())
-             .groupBy(F.col("record_id").alias("bib_record_id"), F.col("field_content").alias("raw"))
-             .agg(_count_rows().alias("n")))
-    marc_sides = marc.groupBy("bib_record_id").agg(
-        F.sum("n").alias("k"),
-        F.sum(F.when(F.col("raw").isNull(), F.col("n")).otherwise(F.lit(0))).alias("z"))
-    plain_sides = plain.groupBy("bib_record_id").agg(F.sum("n").alias("m"))
-    sides = (marc_sides.join(plain_sides, "bib_record_id", "full")
-             .select("bib_record_id",
-                     F.coalesce("m", F.lit(0)).alias("m"),
-                     # MARC rows without content; a bib with no MARC row counts as one.
-                     F.when(F.coalesce("k", F.lit(0)) == 0, F.lit(1))
-                      .otherwise(F.col("z")).alias("zp")))
-    from_marc = (marc.where(F.col("raw").isNotNull())
-                 .join(sides.select("bib_record_id", "m"), "bib_record_id")
-                 .select("bib_record_id", "raw", (F.col("n") * F.greatest("m", F.lit(1))).alias("rows")))
-    fallback = sides.where(F.col("zp") > 0)
-    from_plain = (fallback.where(F.col("m") > 0).join(plain, "bib_record_id")
-                  .select("bib_record_id", "raw", (F.col("zp") * F.col("n")).alias("rows")))
-    untitled = (fallback.where(F.col("m") == 0)
+             .select(F.col("record_id").alias("bib_record_id"), F.lit(False).alias("is_marc"),
+                     F.col("field_content").alias("raw")))
+    values = (marc.unionByName(plain).groupBy("bib_record_id", "is_marc", "raw")
+              .agg(_count_rows().alias("n")))
+    sides = values.groupBy("bib_record_id").agg(
+        F.sum(F.when(F.col("is_marc"), F.col("n")).otherwise(F.lit(0))).alias("k"),
+        F.sum(F.when(F.col("is_marc") & F.col("raw").isNull(), F.col("n"))
+              .otherwise(F.lit(0))).alias("z"),
+        F.sum(F.when(~F.col("is_marc"), F.col("n")).otherwise(F.lit(0))).alias("m"))
+    # MARC rows without content pair with the plain rows; no MARC row at all counts as one.
+    sides = sides.withColumn("zp", F.when(F.col("k") == 0, F.lit(1)).otherwise(F.col("z")))
+    rows = (F.when(F.col("is_marc"), F.col("n") * F.greatest("m", F.lit(1)))
+            .otherwise(F.col("zp") * F.col("n")))
+    paired = (values.join(sides, "bib_record_id")
+              .where((F.col("is_marc") & F.col("raw").isNotNull())
+                     | (~F.col("is_marc") & (F.col("zp") > 0)))
+              .select("bib_record_id", "raw", rows.alias("rows")))
+    untitled = (sides.where((F.col("zp") > 0) & (F.col("m") == 0))
                 .select("bib_record_id", F.lit(None).cast("string").alias("raw"),
-                        F.col("zp").alias("rows")))
-    return (from_marc.unionByName(from_plain).unionByName(untitled)
+                        F.col("zp").cast("long").alias("rows")))
+    return (paired.unionByName(untitled)
             .select("bib_record_id", clean_title("raw").alias("title"),
                     F.col("rows").alias("title_rows")))
 
