@@ -11,6 +11,7 @@ def spark():
                .appName("noticeflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "America/New_York")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
