@@ -19,7 +19,7 @@ from noticeflow.plans import export, runs
 from noticeflow.plans.render import export_lines as render_lines
 from noticeflow.session import scratch_path
 from noticeflow.sources import snapshot
-from noticeflow.sources.tables import SchemaMismatch, read_tables, table_path
+from noticeflow.sources.tables import SchemaMismatch, read_declared, read_tables, table_path
 from noticeflow.streaming import feeds as streams
 from noticeflow.streaming.sources import stream_table
 
@@ -31,7 +31,11 @@ DISPLAY_TZ = "America/Los_Angeles"
 
 
 def _t(spark: SparkSession, root: str):
-    return read_tables(spark, root)
+    """Tables read with their declared schemas: a column stored with another type fails the scan.
+
+    ``snapshot_load`` is the strict entry point that checks every stored schema up front.
+    """
+    return read_declared(spark, root)
 
 
 def _run_date(as_of: dt.datetime = SNAPSHOT_AS_OF) -> dt.date:
@@ -149,7 +153,7 @@ def source_row_counts(spark, root):
 
 
 def snapshot_load(spark, root):
-    result = snapshot.snapshot_load(spark, _t(spark, root), scratch_path(spark, "snapshot"),
+    result = snapshot.snapshot_load(spark, read_tables(spark, root), scratch_path(spark, "snapshot"),
                                     _run_date())
     if result.failures:
         raise SchemaMismatch("; ".join(result.failures.values()))

@@ -9,7 +9,7 @@ than producing rows.  Only the footer is read for the check; the rows stay on th
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -99,10 +99,12 @@ def read_tables(spark: SparkSession, root: str, check: bool = True) -> Tables:
     return Tables(load, check=check)
 
 
-def read_declared(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> Tables:
+def read_declared(spark: SparkSession, root: str) -> Tables:
     """Tables read with the declared schema applied by the reader, skipping footer inference.
 
-    Use when the files are known to match, e.g. a snapshot this library wrote itself.
+    No Spark job runs to infer schemas.  A column stored with another type fails when scanned;
+    a column missing from the files reads as NULL, so use ``read_tables`` (or a snapshot written
+    by ``snapshot_load``) where missing columns must be caught before any row is produced.
     """
 
     def load(name: str) -> DataFrame:
