@@ -23,27 +23,44 @@ from noticeflow.operators.records import item_links
 from noticeflow.sources.tables import Tables
 
 
-def item_hold_counts(t: Tables, exact: bool = False) -> DataFrame:
+def _holds_of(t: Tables, only: DataFrame | None) -> DataFrame:
+    """Hold rows, restricted to the record ids in ``only`` (column ``record_id``) if given.
+
+    Restricting before aggregating means only the partial counts of records a feed can report
+    are shuffled; Spark broadcasts the id set when its measured size allows.
+    """
+    if only is None:
+        return t.holds
+    return t.holds.join(only.select("record_id").distinct(), "record_id", "left_semi")
+
+
+def item_hold_counts(t: Tables, exact: bool = False, only: DataFrame | None = None
+                     ) -> DataFrame:
     """``(item_record_id, a)``: holds with status '0' per record id (distinct ids if exact)."""
-    holds = t.holds.where(F.col("status") == S.WAITING)
+    holds = _holds_of(t, only).where(F.col("status") == S.WAITING)
     n = F.countDistinct("id") if exact else F.count(F.lit(1))
     return holds.groupBy(F.col("record_id").alias("item_record_id")).agg(n.alias("a"))
 
 
-def bib_hold_counts(t: Tables, exact: bool = False) -> DataFrame:
+def bib_hold_counts(t: Tables, exact: bool = False, only: DataFrame | None = None
+                    ) -> DataFrame:
     """``(bib_record_id, b)``: holds of any status per record id (distinct ids if exact)."""
     n = F.countDistinct("id") if exact else F.count(F.lit(1))
-    return t.holds.groupBy(F.col("record_id").alias("bib_record_id")).agg(n.alias("b"))
+    return _holds_of(t, only).groupBy(F.col("record_id").alias("bib_record_id")).agg(
+        n.alias("b"))
 
 
 def with_hold_counts(df: DataFrame, t: Tables, exact: bool = False,
-                     counts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                     counts: tuple[DataFrame, DataFrame] | None = None,
+                     items_only: DataFrame | None = None, bibs_only: DataFrame | None = None
+                     ) -> DataFrame:
     """Add ``a`` and ``b`` (0 when the record has no holds) on item and bib ids.
 
-    ``counts`` may supply ``(item_hold_counts, bib_hold_counts)`` already computed.
+    ``counts`` may supply ``(item_hold_counts, bib_hold_counts)`` already computed;
+    ``items_only`` and ``bibs_only`` restrict the counted holds to those record ids.
     """
-    items, bibs = counts if counts is not None else (item_hold_counts(t, exact),
-                                                     bib_hold_counts(t, exact))
+    items, bibs = counts if counts is not None else (item_hold_counts(t, exact, items_only),
+                                                     bib_hold_counts(t, exact, bibs_only))
     return (df.join(bibs, "bib_record_id", "left")
             .join(items, "item_record_id", "left")
             .withColumn("a", F.coalesce("a", F.lit(0).cast("long")))

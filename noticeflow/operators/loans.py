@@ -86,18 +86,33 @@ def inflated_sums() -> list[Column]:
             F.sum(inflated_bib_holds(weight)).alias("bib_holds")]
 
 
-def _inflated(rows: DataFrame, t: Tables) -> DataFrame:
-    counted = with_hold_counts(rows, t, exact=False)
+def candidate_records(t: Tables, due: DuePredicate | None):
+    """Item and bib ids a due-date window can report, from the loans table and links alone."""
+    if due is None:
+        return None, None
+    items = (t.checkout.where(due(F.col("due_gmt")))
+             .select(F.col("item_record_id").alias("record_id")))
+    bibs = (t.bib_record_item_record_link
+            .join(items.withColumnRenamed("record_id", "item_record_id"), "item_record_id",
+                  "left_semi")
+            .select(F.col("bib_record_id").alias("record_id")))
+    return items, bibs
+
+
+def _inflated(rows: DataFrame, t: Tables, due: DuePredicate | None) -> DataFrame:
+    items, bibs = candidate_records(t, due)
+    counted = with_hold_counts(rows, t, exact=False, items_only=items, bibs_only=bibs)
     return counted.groupBy(*GROUP_KEYS).agg(*inflated_sums())
 
 
-def _exact(rows: DataFrame, t: Tables) -> DataFrame:
+def _exact(rows: DataFrame, t: Tables, due: DuePredicate | None) -> DataFrame:
     """Each group counts the distinct holds of its distinct items and of its distinct bibs.
 
     Hold ids are unique to one record, so that is the sum of per-record distinct counts over
     the distinct records of the group, computed as two small aggregations.
     """
-    counted = with_hold_counts(rows, t, exact=True)
+    items, bibs = candidate_records(t, due)
+    counted = with_hold_counts(rows, t, exact=True, items_only=items, bibs_only=bibs)
     per_item = (counted.groupBy(*GROUP_KEYS, "item_record_id").agg(F.max("a").alias("a"))
                 .groupBy(*GROUP_KEYS).agg(F.sum("a").alias("item_holds")))
     per_bib = (counted.groupBy(*GROUP_KEYS, "bib_record_id").agg(F.max("b").alias("b"))
@@ -130,7 +145,7 @@ def loan_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", exact: bool = F
                  due: DuePredicate | None = None, with_days_late: bool = True) -> DataFrame:
     """All loan notice groups (optionally restricted by ``due``), with ``days_late``."""
     rows = loan_notice_rows(t, tz, due)
-    groups = _exact(rows, t) if exact else _inflated(rows, t)
+    groups = _exact(rows, t, due) if exact else _inflated(rows, t, due)
     return notices_from_groups(groups, as_of, tz, with_days_late)
 
 

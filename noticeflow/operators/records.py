@@ -41,6 +41,10 @@ def _count_rows() -> Column:
 
 
 def title_candidates(t: Tables) -> DataFrame:
+    return t.derived("title_candidates", lambda: _title_candidates(t))
+
+
+def _title_candidates(t: Tables) -> DataFrame:
     """``(bib_record_id, title, title_rows)`` for bibs with a MARC or plain title row.
 
     The notices pair every MARC 245$a subfield row of a bib with every plain title varfield row
@@ -101,6 +105,10 @@ def item_barcodes(t: Tables) -> DataFrame:
 
     Barcodes that differ only in spaces merge into one value, as the notices group them.
     """
+    return t.derived("item_barcodes", lambda: _item_barcodes(t))
+
+
+def _item_barcodes(t: Tables) -> DataFrame:
     return (t.varfield.where(F.col("varfield_type_code") == S.VF_BARCODE)
             .groupBy(F.col("record_id").alias("item_record_id"),
                      clean_barcode("field_content").alias("item_barcode"))

@@ -24,7 +24,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from noticeflow import schema as S
 from noticeflow.functions.predicates import as_of_date
-from noticeflow.operators import contacts, holds, loans
+from noticeflow.operators import contacts, holds, loans, records
 from noticeflow.plans.render import is_unsafe, to_line
 from noticeflow.sources.tables import Tables
 
@@ -97,6 +97,10 @@ BUILDERS: dict[str, FeedBuilder] = {
 }
 
 RECORD_COLUMNS = ("destination", "file", "is_header", "line")
+# Feeds that read the title and barcode lookups, which a run computes once and shares.
+_TITLE_FEEDS = {"holds_on_shelf", "holds_ready", "overdue_weekly", "overdue_window",
+                "renewal_exact", "renewal_window"}
+_BARCODE_FEEDS = _TITLE_FEEDS - {"holds_on_shelf", "holds_ready"}
 _OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 _PARTITIONS = ("run_date", "destination", "file")
 
@@ -174,19 +178,50 @@ class RunResult:
     failures: dict[str, str] = field(default_factory=dict)
 
 
+def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: str) -> Tables:
+    """Write the lookups two or more feeds of a run read, and hand them to every feed.
+
+    Titles and barcodes come from the large attribute tables; writing them once per run means
+    those tables are scanned once however many feeds the run exports.
+    """
+    shared = {}
+    if len(_TITLE_FEEDS.intersection(feeds)) >= 2:
+        shared["title_candidates"] = records.title_candidates(t)
+    if len(_BARCODE_FEEDS.intersection(feeds)) >= 2:
+        shared["item_barcodes"] = records.item_barcodes(t)
+    written = {}
+    for key, df in shared.items():
+        df.write.parquet(os.path.join(path, key))
+        written[key] = spark.read.parquet(os.path.join(path, key))
+    return t.with_derived(**written) if written else t
+
+
 def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.datetime,
               root: str, tz: str = "UTC", run_date: dt.date | None = None,
-              builders: dict[str, FeedBuilder] | None = None, line_sep: str = "\n"
-              ) -> RunResult:
-    """Export ``feeds`` for one run date; a failing feed is reported and the others go on."""
+              builders: dict[str, FeedBuilder] | None = None, line_sep: str = "\n",
+              full_header: bool = False) -> RunResult:
+    """Export ``feeds`` for one run date; a failing feed is reported and the others go on.
+
+    ``full_header`` names every written field in the header line (the ready-holds file
+    otherwise keeps the five-name header its receiver expects above six fields).  Lookups used
+    by several of the feeds are written once under the run's own folder (``share_lookups``).
+    """
     feeds = list(feeds)
     run_date = run_date or as_of_date(as_of, tz)
     specs = [SPECS[f] for f in feeds]
+    if full_header:
+        specs = [replace(spec, header=spec.columns) if len(spec.columns) > len(spec.header)
+                 else spec for spec in specs]
     check_file_names(specs, run_date)
     builders = {**BUILDERS, **(builders or {})}
     run_id = uuid.uuid4().hex
     staged: list[str] = []
     result = RunResult(run_id, run_date, None, None)
+    try:
+        t = share_lookups(spark, t, feeds, os.path.join(root, "_records", run_id, "_lookups"))
+    except Exception as exc:
+        result.failures["_lookups"] = f"{type(exc).__name__}: {exc}"
+        return result
     for spec in specs:
         path = os.path.join(root, "_records", run_id, spec.feed)
         try:

@@ -46,6 +46,7 @@ class Tables:
         self._loader = loader
         self._check = check
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -66,6 +67,20 @@ class Tables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A lookup computed from these tables, built once per bundle and shared by the queries
+        that use it, so a report combining several feeds plans it once."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
+    def with_derived(self, **frames: DataFrame) -> Tables:
+        """The same tables with some derived lookups already supplied (e.g. written once)."""
+        out = Tables(self._loader, check=self._check)
+        out._cache = dict(self._cache)
+        out._derived = {**self._derived, **frames}
+        return out
+
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some replaced, e.g. a stream standing in for a static table."""
         for name in frames:

@@ -134,3 +134,17 @@ def test_rerun_replaces_only_its_date(spark, out_dir):
                        ("2024-02-02", "overdue020224.txt", 3), ("2024-02-02", "renew020224.txt", 2)]
     assert file_bytes(out_dir, dt.date(2024, 2, 2), "Overdue", "overdue020224.txt") == before
     assert export.expired_run_dates(spark, out_dir, dt.date(2024, 3, 5)).count() == 2
+
+
+def test_full_header_names_the_sixth_field(spark, out_dir):
+    t = tables(spark)
+    t = t.replace(item_record=t.item_record.replace("!", "#"))
+    export.run_feeds(spark, t, ["holds_ready"], AS_OF, out_dir, full_header=True)
+    raw = file_bytes(out_dir, RUN, "Holds", "holds020124.txt")
+    assert raw.startswith(b"title|last_update|item_no|patron_no|pickup_location|item_barcode\n")
+
+
+def test_crlf_line_endings_on_request(spark, out_dir):
+    export.run_feeds(spark, tables(spark), ["renewal_exact"], AS_OF, out_dir, line_sep="\r\n")
+    assert file_bytes(out_dir, RUN, "Renew", "renew020124.txt").startswith(
+        LOAN_HEADER.replace(b"\n", b"\r\n"))
