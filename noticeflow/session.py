@@ -33,3 +33,28 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root, unique to this call."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20
+                     ) -> dict[str, str]:
+    """Session settings for a cluster run over ``input_bytes`` of snapshot on ``cores`` cores.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of the largest input
+    (adaptive execution then coalesces the small ones), and never fewer than three waves of
+    tasks.  Adaptive execution splits skewed join partitions, such as an institutional card's
+    loans or a blockbuster bib's holds.  Scan splits are capped so a task's input fits in
+    executor memory.
+    """
+    partitions = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }

@@ -184,3 +184,10 @@ def test_values_are_written_unchanged(spark):
     line = export_lines(loans.overdue_window(t, AS_OF)).collect()[0].line
     assert line.split("|")[2:4] == ['Ça "va" ', " très bien"]
     assert line.count("|") == 11
+
+
+def test_cluster_settings_size_partitions_to_the_input():
+    from noticeflow.session import cluster_settings
+    s = cluster_settings(100 << 40, 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert cluster_settings(1 << 20, 16)["spark.sql.shuffle.partitions"] == "48"
