@@ -346,3 +346,13 @@ def hold_placement_daily_stream(spark, root):
     rows = stream_table(spark, "holds", table_path(root, "holds"))
     _drain(streams.hold_placement_daily_stream(rows, paths, available_now=True))
     return streams.read_hold_placement_daily(spark, paths)
+
+
+# Reports beyond the notice feeds ---------------------------------------------------------------
+
+def hold_expiry_notices(spark, root):
+    return analytics.hold_expiry_notices(_t(spark, root), SNAPSHOT_AS_OF, TZ)
+
+
+def loans_by_branch(spark, root):
+    return analytics.loans_by_branch(_t(spark, root), SNAPSHOT_AS_OF, TZ)

@@ -243,3 +243,46 @@ def sorted_contacts(t: Tables, n: int = 100) -> DataFrame:
     order = [F.col("barcode").asc_nulls_last(), F.col("phone_number").asc_nulls_last()]
     top = _ranked(rows, order, n, name="position")
     return top.select(F.col("position").cast("int").alias("position"), "phone_number", "barcode")
+
+
+def hold_expiry_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: int = 7
+                        ) -> DataFrame:
+    """Waiting, unfrozen holds whose request lapses within ``days`` local days from today.
+
+    One row per hold, so the patron can be told to act before the hold expires: the hold id,
+    patron number, whether it asks for an item or a bib, the local expiry date (MM-DD-YYYY),
+    the whole days left and the pickup location.  Holds of patrons without a patron record
+    number are left out, as in every notice feed.
+    """
+    today = as_of_date(as_of, tz)
+    h = t.holds.where((F.col("status") == S.WAITING) & ~F.col("is_frozen")
+                      & day_window("expires_gmt", today, today + dt.timedelta(days=days - 1), tz))
+    items = t.item_record.select(F.col("id").alias("record_id")).distinct().withColumn(
+        "is_item", F.lit(True))
+    expires = local_date("expires_gmt", tz)
+    return (h.join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
+                   "patron_record_id")
+            .join(items, "record_id", "left")
+            .select(F.col("id").alias("hold_id"),
+                    record_no(S.PATRON, "patron_num").alias("patron_no"),
+                    F.when(F.col("is_item"), F.lit("item")).otherwise(F.lit("bib")).alias("level"),
+                    F.date_format(expires, "MM-dd-yyyy").alias("expires_date"),
+                    F.datediff(expires, F.lit(today)).alias("days_left"),
+                    F.col("pickup_location_code").alias("pickup_location")))
+
+
+def loans_by_branch(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame:
+    """Open and overdue loans per patron home library and item location, for branch reports.
+
+    A loan whose patron or item has no record is counted under a NULL code; overdue means the
+    local due date is before today.
+    """
+    today = as_of_date(as_of, tz)
+    patrons = t.patron_record.select(F.col("id").alias("patron_record_id"), "home_library_code")
+    items = t.item_record.select(F.col("id").alias("item_record_id"), "location_code")
+    loans_ = (t.checkout.select("patron_record_id", "item_record_id", "due_gmt")
+              .join(patrons, "patron_record_id", "left").join(items, "item_record_id", "left"))
+    return (loans_.groupBy("home_library_code", "location_code")
+            .agg(F.count(F.lit(1)).alias("loans"),
+                 _count_if(local_date("due_gmt", tz) < F.lit(today)).alias("overdue"),
+                 F.countDistinct("patron_record_id").alias("patrons")))

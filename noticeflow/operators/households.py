@@ -72,11 +72,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``component`` is the smallest node of the node's component."""
     work_root(edges.sparkSession)
     current = _undirected(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so they are equal when the sizes match and one holds
+        # the other.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
