@@ -1,8 +1,17 @@
 -- Text-message contacts; the preference row's record type is not tested.
-SELECT v1.field_content AS phone_number, pv.barcode
-FROM patron_view AS pv
-JOIN varfield_view AS v1 ON v1.record_num = pv.record_num
-JOIN varfield_view AS v2 ON v2.record_num = pv.record_num
-WHERE v1.record_type_code = 'p' AND v1.varfield_type_code = 'o'
-  AND v2.varfield_type_code = 'e' AND (v2.field_content LIKE 't' OR v2.field_content LIKE 'T')
-ORDER BY pv.barcode NULLS LAST
+WITH mobile AS (
+    SELECT record_num, field_content AS phone_number FROM varfield_view
+    WHERE record_type_code = 'p' AND varfield_type_code = 'o'
+),
+text_preference AS (
+    -- exactly 't' or 'T'; any record type with the number counts
+    SELECT record_num FROM varfield_view
+    WHERE varfield_type_code = 'e' AND field_content IN ('t', 'T')
+),
+contacts AS (
+    SELECT m.phone_number, card.barcode
+    FROM patron_view AS card
+    JOIN mobile AS m ON m.record_num = card.record_num
+    JOIN text_preference AS pref ON pref.record_num = card.record_num
+)
+SELECT * FROM contacts ORDER BY barcode NULLS LAST
