@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("noticeflow.operators", "noticeflow.plans", "noticeflow.sources")
+PACKAGES = ("noticeflow.operators", "noticeflow.plans", "noticeflow.sources",
+            "noticeflow.streaming")
 
 
 def oracle_statements() -> dict[str, str]:

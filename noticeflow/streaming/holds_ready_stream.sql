@@ -1,0 +1,36 @@
+-- Ready-for-pickup notices once every hold row has arrived: the same rows as the batch feed.
+WITH numbers AS (
+    SELECT id, record_type_code AS kind, record_num, record_last_updated_gmt FROM record_metadata
+),
+titles AS (
+    -- every MARC 245$a row of a bib paired with every plain title row; a missing side is NULL
+    SELECT bibs.bib_record_id, rtrim(coalesce(marc.content, plain.field_content), '/') AS title
+    FROM (SELECT DISTINCT bib_record_id FROM bib_record_item_record_link) AS bibs
+    LEFT JOIN (SELECT record_id, content FROM subfield WHERE marc_tag = '245' AND tag = 'a') AS marc
+           ON marc.record_id = bibs.bib_record_id
+    LEFT JOIN (SELECT record_id, field_content FROM varfield
+               WHERE varfield_type_code = 't' AND marc_tag IS NULL) AS plain
+           ON plain.record_id = bibs.bib_record_id
+),
+shelf AS (
+    -- each item-level hold with its patron, the item's primary bib and its title candidates
+    SELECT t.title,
+           strftime(CAST(inum.record_last_updated_gmt AS DATE), '%m-%d-%Y') AS last_update,
+           'i' || CAST(inum.record_num AS VARCHAR) || 'a' AS item_no,
+           'p' || CAST(pn.record_num AS VARCHAR) || 'a' AS patron_no,
+           h.pickup_location_code AS pickup_location,
+           prop.barcode AS item_barcode
+    FROM holds AS h
+    JOIN patron_record AS pr ON pr.id = h.patron_record_id
+    JOIN numbers AS pn ON pn.id = h.patron_record_id AND pn.kind = 'p'
+    JOIN item_record AS it ON it.id = h.record_id
+    JOIN bib_record_item_record_link AS l ON l.item_record_id = h.record_id AND l.bibs_display_order = 0
+    JOIN titles AS t ON t.bib_record_id = l.bib_record_id
+    JOIN numbers AS inum ON inum.id = h.record_id AND inum.kind = 'i'
+    LEFT JOIN item_record_property AS prop ON prop.item_record_id = h.record_id
+    WHERE it.item_status_code IN ('!', '#')
+      AND h.status IN ('b', 'i', '0')
+      AND h.pickup_location_code IS NOT NULL
+      AND inum.record_last_updated_gmt < TIMESTAMP '2024-02-01 11:00:00'
+)
+SELECT * FROM shelf
