@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,7 @@ from noticeflow import schema as S
 from noticeflow.functions.columns import (
     days_late, local_date, money, notice_date, record_no, zero_as_null,
 )
-from noticeflow.functions.predicates import (
-    as_of_date, due_days_between, due_on_week_steps,
-)
+from noticeflow.functions.predicates import as_of_date, due_days_between
 from noticeflow.operators.holdcounts import (
     inflated_bib_holds, inflated_item_holds, with_hold_counts,
 )
@@ -154,41 +154,98 @@ def sort_notices(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("patron_no").asc_nulls_last())
 
 
-def _feed(t, as_of, tz, exact, due, ordered):
-    df = loan_notices(t, as_of, tz, exact=exact, due=due, with_days_late=False)
+@dataclass(frozen=True)
+class LateWindow:
+    """Days late from ``lo`` to ``hi``, both inclusive, keeping every ``step``-th day from ``lo``.
+
+    Negative days late are days before the due date.  ``due`` tests a raw due timestamp (and
+    reaches the scan); ``holds`` tests a computed ``days_late``, for notices already grouped.
+    """
+
+    lo: int
+    hi: int
+    step: int = 1
+
+    def due(self, as_of: dt.datetime, tz: str) -> DuePredicate:
+        def test(c: Column) -> Column:
+            inside = due_days_between(c, as_of, tz, self.lo, self.hi)
+            if self.step == 1:
+                return inside
+            late = days_late(as_of_date(as_of, tz), local_date(c, tz))
+            return inside & ((late - F.lit(self.lo)) % self.step == 0)
+        return test
+
+    def holds(self, late: Column) -> Column:
+        inside = late.between(self.lo, self.hi)
+        return inside if self.step == 1 else inside & ((late - F.lit(self.lo)) % self.step == 0)
+
+
+def overdue_window_days(days: tuple[int, int] = (1, 30)) -> LateWindow:
+    return LateWindow(days[0], days[1])
+
+
+def renewal_window_days(days: tuple[int, int] = (0, 2)) -> LateWindow:
+    return LateWindow(-days[1], -days[0])
+
+
+def renewal_exact_days(days: int = 2) -> LateWindow:
+    return LateWindow(-days, -days)
+
+
+def overdue_weekly_days(weeks: int = 7) -> LateWindow:
+    return LateWindow(7, 7 * weeks, 7)
+
+
+def notices_in_windows(t: Tables, as_of: dt.datetime, tz: str, windows: list[LateWindow],
+                       exact: bool = False) -> DataFrame:
+    """Loan notices, with ``days_late``, of loans in any of ``windows``: one pass for several
+    feeds.  A group has one due date, so ``window_notices`` on this result gives exactly the
+    notices of each single window."""
+    tests = [w.due(as_of, tz) for w in windows]
+
+    def due(c: Column) -> Column:
+        return reduce(lambda a, b: a | b, [test(c) for test in tests])
+
+    return loan_notices(t, as_of, tz, exact=exact, due=due, with_days_late=True)
+
+
+def window_notices(notices: DataFrame, window: LateWindow, weekly: bool = False,
+                   ordered: bool = True) -> DataFrame:
+    """One feed's notices from ``notices_in_windows``: the window's rows, ``days_late`` dropped
+    (or turned into ``week`` for the weekly feed)."""
+    df = notices.where(window.holds(F.col("days_late")))
+    if weekly:
+        df = df.withColumn("week", (F.col("days_late") / 7).cast("int"))
+    df = df.drop("days_late")
+    return sort_notices(df) if ordered else df
+
+
+def _feed(t, as_of, tz, exact, window, ordered):
+    df = loan_notices(t, as_of, tz, exact=exact, due=window.due(as_of, tz), with_days_late=False)
     return sort_notices(df) if ordered else df
 
 
 def overdue_window(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: tuple[int, int] = (1, 30),
                    exact: bool = False, ordered: bool = True) -> DataFrame:
     """Loans ``days[0]`` to ``days[1]`` days late, both inclusive."""
-    def due(c: Column) -> Column:
-        return due_days_between(c, as_of, tz, days[0], days[1])
-
-    return _feed(t, as_of, tz, exact, due, ordered)
+    return _feed(t, as_of, tz, exact, overdue_window_days(days), ordered)
 
 
 def renewal_window(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: tuple[int, int] = (0, 2),
                    exact: bool = False, ordered: bool = True) -> DataFrame:
     """Loans due between ``days[0]`` and ``days[1]`` days from today, both inclusive."""
-    def due(c: Column) -> Column:
-        return due_days_between(c, as_of, tz, -days[1], -days[0])
-
-    return _feed(t, as_of, tz, exact, due, ordered)
+    return _feed(t, as_of, tz, exact, renewal_window_days(days), ordered)
 
 
 def renewal_exact(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: int = 2,
                   exact: bool = False, ordered: bool = True) -> DataFrame:
     """Loans due in exactly ``days`` days."""
-    return renewal_window(t, as_of, tz, (days, days), exact, ordered)
+    return _feed(t, as_of, tz, exact, renewal_exact_days(days), ordered)
 
 
 def overdue_weekly(t: Tables, as_of: dt.datetime, tz: str = "UTC", weeks: int = 7,
                    exact: bool = False, ordered: bool = True) -> DataFrame:
     """Loans exactly 1..``weeks`` whole weeks late, with ``week`` = days late / 7."""
-    def due(c: Column) -> Column:
-        return due_on_week_steps(c, as_of, tz, weeks)
-
-    df = loan_notices(t, as_of, tz, exact=exact, due=due, with_days_late=True)
-    df = df.withColumn("week", (F.col("days_late") / 7).cast("int")).drop("days_late")
-    return sort_notices(df) if ordered else df
+    window = overdue_weekly_days(weeks)
+    df = loan_notices(t, as_of, tz, exact=exact, due=window.due(as_of, tz), with_days_late=True)
+    return window_notices(df, window, weekly=True, ordered=ordered)

@@ -101,6 +101,13 @@ RECORD_COLUMNS = ("destination", "file", "is_header", "line")
 _TITLE_FEEDS = {"holds_on_shelf", "holds_ready", "overdue_weekly", "overdue_window",
                 "renewal_exact", "renewal_window"}
 _BARCODE_FEEDS = _TITLE_FEEDS - {"holds_on_shelf", "holds_ready"}
+# Days-late window of each loan feed as its builder above runs it.
+LOAN_WINDOWS: dict[str, loans.LateWindow] = {
+    "overdue_weekly": loans.overdue_weekly_days(),
+    "overdue_window": loans.overdue_window_days(),
+    "renewal_exact": loans.renewal_exact_days(),
+    "renewal_window": loans.renewal_window_days(),
+}
 _OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 _PARTITIONS = ("run_date", "destination", "file")
 
@@ -196,6 +203,28 @@ def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: st
     return t.with_derived(**written) if written else t
 
 
+def share_loan_notices(spark: SparkSession, t: Tables, feeds: Sequence[str],
+                       as_of: dt.datetime, tz: str, path: str) -> dict[str, FeedBuilder]:
+    """Builders for the run's loan feeds that read one shared pass over the loans.
+
+    With two or more loan feeds in a run, the notices of all their windows are computed in one
+    scan of the loans and one set of joins, written once under the run's folder, and each feed
+    takes its own days from them.  With fewer, nothing is shared.
+    """
+    shared = [f for f in feeds if f in LOAN_WINDOWS]
+    if len(shared) < 2:
+        return {}
+    notices = loans.notices_in_windows(t, as_of, tz, [LOAN_WINDOWS[f] for f in shared])
+    notices.write.parquet(path)
+    staged = spark.read.parquet(path)
+
+    def builder(feed: str) -> FeedBuilder:
+        return lambda _t, _as_of, _tz: loans.window_notices(
+            staged, LOAN_WINDOWS[feed], weekly=feed == "overdue_weekly", ordered=False)
+
+    return {f: builder(f) for f in shared}
+
+
 def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.datetime,
               root: str, tz: str = "UTC", run_date: dt.date | None = None,
               builders: dict[str, FeedBuilder] | None = None, line_sep: str = "\n",
@@ -204,7 +233,8 @@ def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.da
 
     ``full_header`` names every written field in the header line (the ready-holds file
     otherwise keeps the five-name header its receiver expects above six fields).  Lookups used
-    by several of the feeds are written once under the run's own folder (``share_lookups``).
+    by several of the feeds are written once under the run's own folder (``share_lookups``),
+    and so are the notices of two or more default loan feeds (``share_loan_notices``).
     """
     feeds = list(feeds)
     run_date = run_date or as_of_date(as_of, tz)
@@ -213,17 +243,26 @@ def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.da
         specs = [replace(spec, header=spec.columns) if len(spec.columns) > len(spec.header)
                  else spec for spec in specs]
     check_file_names(specs, run_date)
-    builders = {**BUILDERS, **(builders or {})}
+    custom = builders or {}
+    builders = {**BUILDERS, **custom}
     run_id = uuid.uuid4().hex
     staged: list[str] = []
     result = RunResult(run_id, run_date, None, None)
+    run_path = os.path.join(root, "_records", run_id)
     try:
-        t = share_lookups(spark, t, feeds, os.path.join(root, "_records", run_id, "_lookups"))
+        t = share_lookups(spark, t, feeds, os.path.join(run_path, "_lookups"))
     except Exception as exc:
         result.failures["_lookups"] = f"{type(exc).__name__}: {exc}"
         return result
+    try:
+        builders.update(share_loan_notices(
+            spark, t, [f for f in feeds if f not in custom], as_of, tz,
+            os.path.join(run_path, "_loan_notices")))
+    except Exception:
+        # Each loan feed then computes its own notices and reports its own failure.
+        pass
     for spec in specs:
-        path = os.path.join(root, "_records", run_id, spec.feed)
+        path = os.path.join(run_path, spec.feed)
         try:
             df = builders[spec.feed](t, as_of, tz)
             feed_records(spark, df, spec, run_date).write.parquet(path)

@@ -148,3 +148,21 @@ def test_crlf_line_endings_on_request(spark, out_dir):
     export.run_feeds(spark, tables(spark), ["renewal_exact"], AS_OF, out_dir, line_sep="\r\n")
     assert file_bytes(out_dir, RUN, "Renew", "renew020124.txt").startswith(
         LOAN_HEADER.replace(b"\n", b"\r\n"))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("tz", ["UTC", "America/New_York"])
+def test_shared_loan_pass_gives_each_feed_its_own_notices(spark, data_dir, folder, tz):
+    from noticeflow.operators import loans
+    from noticeflow.sources.tables import read_declared
+    from tests.compare import assert_same
+
+    t = read_declared(spark, os.path.join(data_dir, folder))
+    as_of = dt.datetime(2024, 2, 1, 12, 0, 0)
+    shared = loans.notices_in_windows(t, as_of, tz, list(export.LOAN_WINDOWS.values()))
+    for feed, window in export.LOAN_WINDOWS.items():
+        alone = export.BUILDERS[feed](t, as_of, tz)
+        taken = loans.window_notices(shared, window, weekly=feed == "overdue_weekly",
+                                     ordered=False)
+        assert taken.columns == alone.columns, feed
+        assert_same(taken.collect(), alone.collect())
