@@ -12,7 +12,8 @@ STATEMENTS = oracle_statements()
 CORE = ["holds_on_shelf", "holds_ready", "loan_notices", "overdue_weekly", "overdue_window",
         "overdue_window_exact", "renewal_exact", "renewal_window", "sms_patrons",
         "sms_patrons_strict", "voice_patrons", "hold_counts", "hold_counts_exact", "bib_titles",
-        "referential_integrity", "barcode_disagreement", "notice_reach"]
+        "referential_integrity", "barcode_disagreement", "notice_reach", "daily_notice_export",
+        "overdue_renewal_export"]
 
 
 @pytest.fixture(scope="module")
