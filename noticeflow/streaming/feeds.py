@@ -3,13 +3,13 @@
 * ``holds_ready_stream``: ready-for-pickup notices for hold rows as they arrive, appended to a
   Parquet table (file sink: exactly once through the checkpoint).  Each notice depends on its
   own hold row only, so the other tables are joined as static reference data.
-* ``overdue_window_stream``: overdue notice groups maintained as loan rows arrive; a streaming
-  aggregation keeps the group totals in the state store and each batch upserts the groups it
-  changed into an ``UpsertTable``.
+* ``overdue_window_stream``: overdue notice groups maintained as loan rows arrive.  Each
+  micro-batch joins its loans to the lookups and writes its groups' partial hold sums to an
+  ``AdditiveTable``; reading adds them up per group.
 * ``checkout_hourly_stream`` and ``hold_placement_daily_stream``: counts per hour of checkout
-  and per placement day and branch.  No watermark is set, so a row arriving weeks late still
-  updates its window.  Distinct patrons per hour are kept exact by aggregating per
-  (hour, patron) in state and counting patrons when the table is read.
+  and per placement day and branch, written the same way, so a row arriving weeks late still
+  adds to its window and no state grows with the history.  Distinct patrons per hour stay exact:
+  batches write counts per (hour, patron), and patrons are counted when the table is read.
 
 Static lookups (titles, barcodes, hold counts) are checkpointed once when a stream starts, so
 micro-batches read them instead of recomputing them from the source tables.
@@ -31,7 +31,7 @@ from noticeflow.operators import holdcounts, holds, loans
 from noticeflow.operators.records import item_barcodes, title_candidates
 from noticeflow.session import work_root
 from noticeflow.sources.tables import Tables
-from noticeflow.streaming.sinks import UpsertTable
+from noticeflow.streaming.sinks import AdditiveTable
 
 
 @dataclass
@@ -72,8 +72,8 @@ def read_holds_ready(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table).select(*S.READY_HOLD_COLUMNS)
 
 
-def _overdue_groups(t: Tables, loan_rows: DataFrame, as_of: dt.datetime, tz: str,
-                    days: tuple[int, int]) -> DataFrame:
+def _overdue_groups(t: Tables, as_of: dt.datetime, tz: str, days: tuple[int, int]):
+    """Per-batch aggregation of arriving loans into overdue notice groups."""
     titles = title_candidates(t).checkpoint()
     barcodes = item_barcodes(t).checkpoint()
     counts = (holdcounts.item_hold_counts(t).checkpoint(),
@@ -82,64 +82,78 @@ def _overdue_groups(t: Tables, loan_rows: DataFrame, as_of: dt.datetime, tz: str
     def due(c):
         return due_days_between(c, as_of, tz, days[0], days[1])
 
-    streamed = t.replace(checkout=loan_rows)
-    rows = loans.loan_notice_rows(streamed, tz, due, titles=titles, barcodes=barcodes)
-    counted = holdcounts.with_hold_counts(rows, t, counts=counts)
-    return counted.groupBy(*loans.GROUP_KEYS).agg(*loans.inflated_sums())
+    def aggregate(batch: DataFrame) -> DataFrame:
+        rows = loans.loan_notice_rows(t.replace(checkout=batch), tz, due, titles=titles,
+                                      barcodes=barcodes)
+        counted = holdcounts.with_hold_counts(rows, t, counts=counts)
+        return counted.groupBy(*loans.GROUP_KEYS).agg(*loans.inflated_sums())
+
+    return aggregate
 
 
 def overdue_window_stream(t: Tables, loan_rows: DataFrame, as_of: dt.datetime,
                           paths: StreamPaths, tz: str = "UTC", days: tuple[int, int] = (1, 30),
                           available_now: bool = False, interval: str | None = None
                           ) -> StreamingQuery:
-    """Maintain overdue notice groups of arriving loans in an upsert table."""
+    """Maintain overdue notice groups of arriving loans in an additive table."""
     work_root(loan_rows.sparkSession)
-    groups = _overdue_groups(t, loan_rows, as_of, tz, days)
-    sink = UpsertTable(paths.table, loans.GROUP_KEYS)
-    writer = (groups.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    sink = AdditiveTable(paths.table, loans.GROUP_KEYS)
+    writer = (loan_rows.writeStream.foreachBatch(sink.writer(_overdue_groups(t, as_of, tz, days)))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_overdue_window(spark: SparkSession, paths: StreamPaths, as_of: dt.datetime,
                         tz: str = "UTC") -> DataFrame:
-    groups = UpsertTable(paths.table, loans.GROUP_KEYS).read(spark)
+    groups = AdditiveTable(paths.table, loans.GROUP_KEYS).read(spark)
     return loans.sort_notices(loans.notices_from_groups(groups, as_of, tz, False))
 
 
+_HOURLY_KEYS = ("window_start", "patron_record_id")
+
+
+def _hourly(batch: DataFrame) -> DataFrame:
+    return (batch.where(F.col("checkout_gmt").isNotNull())
+            .groupBy(F.window("checkout_gmt", "1 hour").start.alias("window_start"),
+                     "patron_record_id")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def checkout_hourly_stream(loan_rows: DataFrame, paths: StreamPaths,
                            available_now: bool = False, interval: str | None = None
                            ) -> StreamingQuery:
     """Checkouts per (hour, patron), kept current as loan rows arrive."""
-    hours = (loan_rows.where(F.col("checkout_gmt").isNotNull())
-             .groupBy(F.window("checkout_gmt", "1 hour").start.alias("window_start"),
-                      "patron_record_id")
-             .agg(F.count(F.lit(1)).alias("rows")))
-    sink = UpsertTable(paths.table, ("window_start", "patron_record_id"))
-    writer = (hours.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    sink = AdditiveTable(paths.table, _HOURLY_KEYS)
+    writer = (loan_rows.writeStream.foreachBatch(sink.writer(_hourly))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_checkout_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    per_patron = UpsertTable(paths.table, ("window_start", "patron_record_id")).read(spark)
+    per_patron = AdditiveTable(paths.table, _HOURLY_KEYS).read(spark)
     return per_patron.groupBy("window_start").agg(
         F.sum("rows").alias("checkouts"), F.count("patron_record_id").alias("patrons"))
 
 
+_DAILY_KEYS = ("placed_date", "pickup_location_code")
+
+
+def _placed_daily(batch: DataFrame) -> DataFrame:
+    return (batch.where(F.col("placed_gmt").isNotNull())
+            .groupBy(F.to_date("placed_gmt").alias("placed_date"), "pickup_location_code")
+            .agg(F.count(F.lit(1)).alias("placed"),
+                 F.count(F.when(F.col("is_frozen"), F.lit(1))).alias("frozen")))
+
+
 def hold_placement_daily_stream(hold_rows: DataFrame, paths: StreamPaths,
                                 available_now: bool = False, interval: str | None = None
                                 ) -> StreamingQuery:
     """Holds placed per UTC day and pickup location, kept current as hold rows arrive."""
-    days = (hold_rows.where(F.col("placed_gmt").isNotNull())
-            .groupBy(F.to_date("placed_gmt").alias("placed_date"), "pickup_location_code")
-            .agg(F.count(F.lit(1)).alias("placed"),
-                 F.count(F.when(F.col("is_frozen"), F.lit(1))).alias("frozen")))
-    sink = UpsertTable(paths.table, ("placed_date", "pickup_location_code"))
-    writer = (days.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    sink = AdditiveTable(paths.table, _DAILY_KEYS)
+    writer = (hold_rows.writeStream.foreachBatch(sink.writer(_placed_daily))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_hold_placement_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return UpsertTable(paths.table, ("placed_date", "pickup_location_code")).read(spark)
+    return AdditiveTable(paths.table, _DAILY_KEYS).read(spark)

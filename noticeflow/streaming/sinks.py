@@ -1,35 +1,43 @@
-"""An upsert table for streaming aggregates, written exactly once per micro-batch.
+"""An additive table for streaming counts, written exactly once per micro-batch.
 
-Each micro-batch of an update-mode aggregation carries the new totals of the groups it touched.
-``UpsertTable`` appends them as the batch's own partition (``batch_id=N``), replacing that
-partition if the batch is replayed after a failure, so a restart neither loses nor repeats
-rows.  Readers take, per key, the row of the latest batch: a merge-on-read table whose writes
-stay proportional to the batch, not to the table.
+Each micro-batch is aggregated on its own (partial, then final, inside the batch) and its
+partial sums are written as the batch's own partition (``batch_id=N``).  A batch replayed after
+a failure has the same input offsets and replaces its own partition, so a restart neither loses
+nor repeats rows.  Readers add the partial sums up per key.
+
+No totals are kept in the streaming state store.  The streams must count rows however late
+they arrive, so no watermark could ever let state go; keeping only per-batch sums means state
+does not grow with the history, each write is proportional to its batch, and a late row simply
+adds to its key when the table is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BatchAggregate = Callable[[DataFrame], DataFrame]
+
+
+class AdditiveTable:
+    """Per-batch sums of additive measures under ``path``, keyed by ``keys``."""
 
-class UpsertTable:
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = tuple(keys)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """Latest row of every key."""
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        rows = reader.parquet(self.path)
+    def writer(self, aggregate: BatchAggregate) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function writing ``aggregate(batch)`` as the batch's partition."""
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            (aggregate(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(self.path))
+        return write_batch
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every key with its measures summed over all batches."""
+        rows = spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
