@@ -104,9 +104,21 @@ def phone_edges(t: Tables) -> DataFrame:
                        _number_node(F.col("digits")).alias("b")).distinct()
 
 
+def shared_number_edges(edges: DataFrame) -> DataFrame:
+    """The edges of numbers held by two or more patrons.
+
+    A number held by one patron is a leaf that links nobody, so dropping it changes no household
+    of two or more; the graph the iteration works on shrinks to the shared numbers.  Edges are
+    distinct, so the partial count per number is its patron count.
+    """
+    shared = (edges.groupBy("b").agg(F.count(F.lit(1)).alias("patrons"))
+              .where(F.col("patrons") >= 2).select("b"))
+    return edges.join(shared, "b", "left_semi")
+
+
 def phone_household_groups(t: Tables) -> DataFrame:
     """Patrons in a household of two or more: group id is the household's smallest patron id."""
-    labels = connected_components(phone_edges(t))
+    labels = connected_components(shared_number_edges(phone_edges(t)))
     patrons = labels.where(F.col("node").startswith("P"))
     sizes = patrons.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (patrons.join(sizes, "component").where(F.col("group_size") >= 2)
