@@ -185,16 +185,22 @@ class RunResult:
     failures: dict[str, str] = field(default_factory=dict)
 
 
-def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: str) -> Tables:
-    """Write the lookups two or more feeds of a run read, and hand them to every feed.
+def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: str,
+                  loan_pass: Sequence[str] = ()) -> Tables:
+    """Write the lookups two or more computations of a run read, and hand them to all of them.
 
     Titles and barcodes come from the large attribute tables; writing them once per run means
-    those tables are scanned once however many feeds the run exports.
+    those tables are scanned once however many feeds the run exports.  The loan feeds in
+    ``loan_pass`` share one computation (``share_loan_notices``) and count as one reader.
     """
+    def readers(kind: set[str]) -> int:
+        alone = [f for f in feeds if f in kind and f not in loan_pass]
+        return len(alone) + (1 if kind.intersection(loan_pass) else 0)
+
     shared = {}
-    if len(_TITLE_FEEDS.intersection(feeds)) >= 2:
+    if readers(_TITLE_FEEDS) >= 2:
         shared["title_candidates"] = records.title_candidates(t)
-    if len(_BARCODE_FEEDS.intersection(feeds)) >= 2:
+    if readers(_BARCODE_FEEDS) >= 2:
         shared["item_barcodes"] = records.item_barcodes(t)
     written = {}
     for key, df in shared.items():
@@ -203,6 +209,12 @@ def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: st
     return t.with_derived(**written) if written else t
 
 
+def loan_pass_feeds(feeds: Sequence[str]) -> list[str]:
+    """The loan feeds of a run that share one pass over the loans: all of them, if two or more."""
+    loan = [f for f in feeds if f in LOAN_WINDOWS]
+    return loan if len(loan) >= 2 else []
+
+
 def share_loan_notices(spark: SparkSession, t: Tables, feeds: Sequence[str],
                        as_of: dt.datetime, tz: str, path: str) -> dict[str, FeedBuilder]:
     """Builders for the run's loan feeds that read one shared pass over the loans.
@@ -211,8 +223,8 @@ def share_loan_notices(spark: SparkSession, t: Tables, feeds: Sequence[str],
     scan of the loans and one set of joins, written once under the run's folder, and each feed
     takes its own days from them.  With fewer, nothing is shared.
     """
-    shared = [f for f in feeds if f in LOAN_WINDOWS]
-    if len(shared) < 2:
+    shared = loan_pass_feeds(feeds)
+    if not shared:
         return {}
     notices = loans.notices_in_windows(t, as_of, tz, [LOAN_WINDOWS[f] for f in shared])
     notices.write.parquet(path)
@@ -249,15 +261,15 @@ def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.da
     staged: list[str] = []
     result = RunResult(run_id, run_date, None, None)
     run_path = os.path.join(root, "_records", run_id)
+    loan_pass = loan_pass_feeds([f for f in feeds if f not in custom])
     try:
-        t = share_lookups(spark, t, feeds, os.path.join(run_path, "_lookups"))
+        t = share_lookups(spark, t, feeds, os.path.join(run_path, "_lookups"), loan_pass)
     except Exception as exc:
         result.failures["_lookups"] = f"{type(exc).__name__}: {exc}"
         return result
     try:
-        builders.update(share_loan_notices(
-            spark, t, [f for f in feeds if f not in custom], as_of, tz,
-            os.path.join(run_path, "_loan_notices")))
+        builders.update(share_loan_notices(spark, t, loan_pass, as_of, tz,
+                                           os.path.join(run_path, "_loan_notices")))
     except Exception:
         # Each loan feed then computes its own notices and reports its own failure.
         pass
