@@ -143,16 +143,24 @@ def pickup_location_workload(t: Tables, as_of: dt.datetime, tz: str = "UTC") ->
                  F.countDistinct("item_no").alias("items")))
 
 
+def _overdue_and_due_soon(t: Tables, as_of: dt.datetime, tz: str) -> DataFrame:
+    """Overdue-window and renewal-window notices from one pass over the loans, with ``feed``."""
+    windows = {"overdue_window": loans.overdue_window_days(),
+               "renewal_window": loans.renewal_window_days()}
+    both = loans.notices_in_windows(t, as_of, tz, list(windows.values()))
+    return loans.tag_windows(both, windows)
+
+
 def patron_notice_digest(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame:
     """Per patron number: ready holds, overdue loans and loans due soon in today's feeds."""
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     ready = hold_feeds.holds_ready(t, as_of, tz).select("patron_no", one.alias("r"),
                                                         zero.alias("o"), zero.alias("d"))
-    overdue = loans.overdue_window(t, as_of, tz, ordered=False).select(
-        "patron_no", zero.alias("r"), one.alias("o"), zero.alias("d"))
-    soon = loans.renewal_window(t, as_of, tz, ordered=False).select(
-        "patron_no", zero.alias("r"), zero.alias("o"), one.alias("d"))
-    return (ready.unionByName(overdue).unionByName(soon).groupBy("patron_no")
+    feed = F.col("feed")
+    due = _overdue_and_due_soon(t, as_of, tz).select(
+        "patron_no", zero.alias("r"), (feed == "overdue_window").cast("long").alias("o"),
+        (feed == "renewal_window").cast("long").alias("d"))
+    return (ready.unionByName(due).groupBy("patron_no")
             .agg(F.sum("r").alias("ready_holds"), F.sum("o").alias("overdue_loans"),
                  F.sum("d").alias("due_soon_loans")))
 
@@ -186,11 +194,7 @@ def reachable_numbers(t: Tables) -> DataFrame:
 
 def notice_reach(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame:
     """Per loan feed and patron: notices, and whether a text or voice contact exists."""
-    overdue = loans.overdue_window(t, as_of, tz, ordered=False).select(
-        F.lit("overdue_window").alias("feed"), "patron_no")
-    soon = loans.renewal_window(t, as_of, tz, ordered=False).select(
-        F.lit("renewal_window").alias("feed"), "patron_no")
-    per = (overdue.unionByName(soon).groupBy("feed", "patron_no")
+    per = (_overdue_and_due_soon(t, as_of, tz).groupBy("feed", "patron_no")
            .agg(F.count(F.lit(1)).alias("notices"))
            .withColumn("record_num", _patron_num("patron_no")))
     reach = reachable_numbers(t)

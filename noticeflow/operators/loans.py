@@ -220,6 +220,19 @@ def window_notices(notices: DataFrame, window: LateWindow, weekly: bool = False,
     return sort_notices(df) if ordered else df
 
 
+def tag_windows(notices: DataFrame, windows: dict[str, LateWindow]) -> DataFrame:
+    """``notices_in_windows`` rows with a ``feed`` column naming each window a row falls in.
+
+    A row in two overlapping windows appears once per window; ``days_late`` is dropped.  Reports
+    that aggregate over several feeds use this instead of a union of filtered copies, because
+    Catalyst would push each copy's filter down to its own scan and plan the loans twice.
+    """
+    late = F.col("days_late")
+    names = F.array(*[F.when(w.holds(late), F.lit(name)) for name, w in windows.items()])
+    return (notices.withColumn("feed", F.explode(F.filter(names, lambda x: x.isNotNull())))
+            .drop("days_late"))
+
+
 def _feed(t, as_of, tz, exact, window, ordered):
     df = loan_notices(t, as_of, tz, exact=exact, due=window.due(as_of, tz), with_days_late=False)
     return sort_notices(df) if ordered else df

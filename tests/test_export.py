@@ -166,3 +166,20 @@ def test_shared_loan_pass_gives_each_feed_its_own_notices(spark, data_dir, folde
                                      ordered=False)
         assert taken.columns == alone.columns, feed
         assert_same(taken.collect(), alone.collect())
+
+
+def test_window_tags_match_each_window_taken_alone(spark, data_dir):
+    from noticeflow.operators import loans
+    from noticeflow.sources.tables import read_declared
+    from tests.compare import assert_same
+
+    t = read_declared(spark, os.path.join(data_dir, "odd"))
+    as_of = dt.datetime(2024, 2, 1, 12, 0, 0)
+    # The weekly and 1-30 day windows overlap on days 7 to 28.
+    windows = {k: export.LOAN_WINDOWS[k] for k in ("overdue_weekly", "overdue_window",
+                                                     "renewal_window")}
+    both = loans.notices_in_windows(t, as_of, "UTC", list(windows.values()))
+    tagged = loans.tag_windows(both, windows)
+    for name, window in windows.items():
+        alone = loans.window_notices(both, window, ordered=False)
+        assert_same(tagged.where(tagged.feed == name).drop("feed").collect(), alone.collect())
