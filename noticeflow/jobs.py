@@ -38,6 +38,12 @@ def _t(spark: SparkSession, root: str):
     return read_declared(spark, root)
 
 
+def _checked(spark: SparkSession, root: str):
+    """Tables for jobs that publish files: a missing column fails the feeds that need the table
+    instead of reading as NULL and leaving them empty."""
+    return read_tables(spark, root)
+
+
 def _run_date(as_of: dt.datetime = SNAPSHOT_AS_OF) -> dt.date:
     return as_of.date()
 
@@ -174,28 +180,28 @@ def export_lines(spark, root):
 
 
 def daily_notice_export(spark, root):
-    return _records(runs.daily_notice_export(spark, _t(spark, root), SNAPSHOT_AS_OF,
+    return _records(runs.daily_notice_export(spark, _checked(spark, root), SNAPSHOT_AS_OF,
                                              scratch_path(spark, "exports"), TZ))
 
 
 def ready_holds_export(spark, root):
-    return _records(runs.ready_holds_export(spark, _t(spark, root), SNAPSHOT_AS_OF,
+    return _records(runs.ready_holds_export(spark, _checked(spark, root), SNAPSHOT_AS_OF,
                                             scratch_path(spark, "exports"), TZ))
 
 
 def overdue_renewal_export(spark, root):
-    return _records(runs.overdue_renewal_export(spark, _t(spark, root), SNAPSHOT_AS_OF,
+    return _records(runs.overdue_renewal_export(spark, _checked(spark, root), SNAPSHOT_AS_OF,
                                                 scratch_path(spark, "exports"), TZ))
 
 
 def contact_list_export(spark, root):
-    return _records(runs.contact_list_export(spark, _t(spark, root), SNAPSHOT_AS_OF,
+    return _records(runs.contact_list_export(spark, _checked(spark, root), SNAPSHOT_AS_OF,
                                              scratch_path(spark, "exports"), TZ))
 
 
 def _written_lines(spark, root, feeds) -> DataFrame:
     out = scratch_path(spark, "exports")
-    result = export.run_feeds(spark, _t(spark, root), feeds, SNAPSHOT_AS_OF, out, TZ)
+    result = export.run_feeds(spark, _checked(spark, root), feeds, SNAPSHOT_AS_OF, out, TZ)
     _records(result)
     return export.read_lines(spark, out, result.run_date).select("file", "line")
 
@@ -210,7 +216,7 @@ def export_weekly_split(spark, root):
 
 def export_manifest(spark, root):
     out = scratch_path(spark, "exports")
-    result = export.run_feeds(spark, _t(spark, root), runs.DAILY + runs.CONTACTS,
+    result = export.run_feeds(spark, _checked(spark, root), runs.DAILY + runs.CONTACTS,
                               SNAPSHOT_AS_OF, out, TZ)
     _records(result)
     return result.manifest.select("file", "feed", "destination", "data_rows", "unsafe_rows")

@@ -254,7 +254,7 @@ def hold_expiry_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: in
     """Waiting, unfrozen holds whose request lapses within ``days`` local days from today.
 
     One row per hold, so the patron can be told to act before the hold expires: the hold id,
-    patron number, whether it asks for an item or a bib, the local expiry date (MM-DD-YYYY),
+    patron number, whether it asks for an item, a bib or an unknown record, the local expiry date (MM-DD-YYYY),
     the whole days left and the pickup location.  Holds of patrons without a patron record
     number are left out, as in every notice feed.
     """
@@ -263,13 +263,16 @@ def hold_expiry_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: in
                       & day_window("expires_gmt", today, today + dt.timedelta(days=days - 1), tz))
     items = t.item_record.select(F.col("id").alias("record_id")).distinct().withColumn(
         "is_item", F.lit(True))
+    bibs = (t.record_metadata.where(F.col("record_type_code") == S.BIB)
+            .select(F.col("id").alias("record_id")).distinct().withColumn("is_bib", F.lit(True)))
     expires = local_date("expires_gmt", tz)
     return (h.join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
                    "patron_record_id")
-            .join(items, "record_id", "left")
+            .join(items, "record_id", "left").join(bibs, "record_id", "left")
             .select(F.col("id").alias("hold_id"),
                     record_no(S.PATRON, "patron_num").alias("patron_no"),
-                    F.when(F.col("is_item"), F.lit("item")).otherwise(F.lit("bib")).alias("level"),
+                    F.when(F.col("is_item"), F.lit("item")).when(F.col("is_bib"), F.lit("bib"))
+                    .otherwise(F.lit("unknown")).alias("level"),
                     F.date_format(expires, "MM-dd-yyyy").alias("expires_date"),
                     F.datediff(expires, F.lit(today)).alias("days_left"),
                     F.col("pickup_location_code").alias("pickup_location")))

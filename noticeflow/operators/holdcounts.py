@@ -23,44 +23,30 @@ from noticeflow.operators.records import item_links
 from noticeflow.sources.tables import Tables
 
 
-def _holds_of(t: Tables, only: DataFrame | None) -> DataFrame:
-    """Hold rows, restricted to the record ids in ``only`` (column ``record_id``) if given.
+def record_hold_counts(t: Tables, exact: bool = False) -> DataFrame:
+    """``(record_id, a, b)``: waiting holds and all holds per record, from one pass over the holds.
 
-    Restricting before aggregating means only the partial counts of records a feed can report
-    are shuffled; Spark broadcasts the id set when its measured size allows.
+    ``exact`` counts each hold id once, should the table repeat rows.  Nothing is joined before the
+    first aggregation, so however many holds one record has, each task sends on a single row for it.
     """
-    if only is None:
-        return t.holds
-    return t.holds.join(only.select("record_id").distinct(), "record_id", "left_semi")
-
-
-def item_hold_counts(t: Tables, exact: bool = False, only: DataFrame | None = None
-                     ) -> DataFrame:
-    """``(item_record_id, a)``: holds with status '0' per record id (distinct ids if exact)."""
-    holds = _holds_of(t, only).where(F.col("status") == S.WAITING)
-    n = F.countDistinct("id") if exact else F.count(F.lit(1))
-    return holds.groupBy(F.col("record_id").alias("item_record_id")).agg(n.alias("a"))
-
-
-def bib_hold_counts(t: Tables, exact: bool = False, only: DataFrame | None = None
-                    ) -> DataFrame:
-    """``(bib_record_id, b)``: holds of any status per record id (distinct ids if exact)."""
-    n = F.countDistinct("id") if exact else F.count(F.lit(1))
-    return _holds_of(t, only).groupBy(F.col("record_id").alias("bib_record_id")).agg(
-        n.alias("b"))
+    holds = t.holds.select("record_id", "id", (F.col("status") == S.WAITING).alias("waiting"))
+    if exact:
+        holds = holds.groupBy("record_id", "id").agg(F.max("waiting").alias("waiting"))
+    return holds.groupBy("record_id").agg(
+        F.count(F.when(F.col("waiting"), F.lit(1))).alias("a"), F.count(F.lit(1)).alias("b"))
 
 
 def with_hold_counts(df: DataFrame, t: Tables, exact: bool = False,
-                     counts: tuple[DataFrame, DataFrame] | None = None,
-                     items_only: DataFrame | None = None, bibs_only: DataFrame | None = None
-                     ) -> DataFrame:
-    """Add ``a`` and ``b`` (0 when the record has no holds) on item and bib ids.
+                     counts: DataFrame | None = None) -> DataFrame:
+    """Add ``a``, the item's waiting holds, and ``b``, the bib's holds (0 where there are none).
 
-    ``counts`` may supply ``(item_hold_counts, bib_hold_counts)`` already computed;
-    ``items_only`` and ``bibs_only`` restrict the counted holds to those record ids.
+    ``counts`` may supply ``record_hold_counts`` already computed.
     """
-    items, bibs = counts if counts is not None else (item_hold_counts(t, exact, items_only),
-                                                     bib_hold_counts(t, exact, bibs_only))
+    # Asking for both counts on both sides keeps the two joins on one and the same aggregate,
+    # which Spark then computes once.
+    counts = (counts if counts is not None else record_hold_counts(t, exact)).where("a <= b")
+    items = counts.select(F.col("record_id").alias("item_record_id"), "a")
+    bibs = counts.select(F.col("record_id").alias("bib_record_id"), "b")
     return (df.join(bibs, "bib_record_id", "left")
             .join(items, "item_record_id", "left")
             .withColumn("a", F.coalesce("a", F.lit(0).cast("long")))

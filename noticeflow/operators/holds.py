@@ -46,13 +46,14 @@ def hold_notice_rows(t: Tables, tz: str, item_statuses: tuple[str, ...],
                                   extra=("record_last_updated_gmt",))
     if settle is not None:
         item_meta = item_meta.where(settled("record_last_updated_gmt", as_of, settle))
+    # The patron's two joins stand apart, so that Spark can split a patron with very many holds.
     rows = (h.join(items, "item_record_id")
             .join(patrons, "patron_record_id")
+            .join(item_meta, "item_record_id")
             .join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
                   "patron_record_id")
             .join(item_links(t, primary_only=True).select("item_record_id", "bib_record_id"),
-                  "item_record_id")
-            .join(item_meta, "item_record_id"))
+                  "item_record_id"))
     rows = expand_rows(with_titles(rows, title_candidates(t)), "title_rows")
     updated_day = local_date("record_last_updated_gmt", tz)
     return rows.select(

@@ -62,11 +62,13 @@ def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None,
         loans = loans.where(due(F.col("due_gmt")))
     patrons = t.patron_record.select(F.col("id").alias("patron_record_id"), "owed_amt")
     items = t.item_record.select(F.col("id").alias("item_record_id"))
+    # Two joins in a row on the patron would keep Spark from splitting a card with very many loans,
+    # so a join on the item stands between them.
     rows = (loans
             .join(patrons, "patron_record_id")
+            .join(items, "item_record_id")
             .join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
                   "patron_record_id")
-            .join(items, "item_record_id")
             .join(record_numbers_of(t, S.ITEM, "item_record_id", "item_num"), "item_record_id")
             .join(barcodes if barcodes is not None else item_barcodes(t), "item_record_id")
             .join(item_links(t, primary_only=False).select("item_record_id", "bib_record_id"),
@@ -86,40 +88,28 @@ def inflated_sums() -> list[Column]:
             F.sum(inflated_bib_holds(weight)).alias("bib_holds")]
 
 
-def candidate_records(t: Tables, due: DuePredicate | None):
-    """Item and bib ids a due-date window can report, from the loans table and links alone."""
-    if due is None:
-        return None, None
-    items = (t.checkout.where(due(F.col("due_gmt")))
-             .select(F.col("item_record_id").alias("record_id")))
-    bibs = (t.bib_record_item_record_link
-            .join(items.withColumnRenamed("record_id", "item_record_id"), "item_record_id",
-                  "left_semi")
-            .select(F.col("bib_record_id").alias("record_id")))
-    return items, bibs
-
-
-def _inflated(rows: DataFrame, t: Tables, due: DuePredicate | None) -> DataFrame:
-    items, bibs = candidate_records(t, due)
-    counted = with_hold_counts(rows, t, exact=False, items_only=items, bibs_only=bibs)
-    return counted.groupBy(*GROUP_KEYS).agg(*inflated_sums())
+def _inflated(rows: DataFrame, t: Tables) -> DataFrame:
+    return with_hold_counts(rows, t).groupBy(*GROUP_KEYS).agg(*inflated_sums())
 
 
-def _exact(rows: DataFrame, t: Tables, due: DuePredicate | None) -> DataFrame:
+def _exact(rows: DataFrame, t: Tables) -> DataFrame:
     """Each group counts the distinct holds of its distinct items and of its distinct bibs.
 
-    Hold ids are unique to one record, so that is the sum of per-record distinct counts over
-    the distinct records of the group, computed as two small aggregations.
+    Hold ids are unique to one record.  So each joined row gives an entry for its item and one for
+    its bib, repeated entries are merged, and the rest are added up.
     """
-    items, bibs = candidate_records(t, due)
-    counted = with_hold_counts(rows, t, exact=True, items_only=items, bibs_only=bibs)
-    per_item = (counted.groupBy(*GROUP_KEYS, "item_record_id").agg(F.max("a").alias("a"))
-                .groupBy(*GROUP_KEYS).agg(F.sum("a").alias("item_holds")))
-    per_bib = (counted.groupBy(*GROUP_KEYS, "bib_record_id").agg(F.max("b").alias("b"))
-               .groupBy(*GROUP_KEYS).agg(F.sum("b").alias("bib_holds")))
-    cond = [per_item[k].eqNullSafe(per_bib[k]) for k in GROUP_KEYS]
-    return per_item.join(per_bib, cond).select(
-        *[per_item[k] for k in GROUP_KEYS], "item_holds", "bib_holds")
+    entries = F.array(
+        F.struct(F.lit(True).alias("is_item"), F.col("item_record_id").alias("id"),
+                 F.col("a").alias("holds")),
+        F.struct(F.lit(False).alias("is_item"), F.col("bib_record_id").alias("id"),
+                 F.col("b").alias("holds")))
+    per_record = (with_hold_counts(rows, t, exact=True)
+                  .select(*GROUP_KEYS, F.explode(entries).alias("entry"))
+                  .groupBy(*GROUP_KEYS, "entry.is_item", "entry.id")
+                  .agg(F.max("entry.holds").alias("holds")))
+    return per_record.groupBy(*GROUP_KEYS).agg(
+        F.sum(F.when(F.col("is_item"), F.col("holds"))).alias("item_holds"),
+        F.sum(F.when(~F.col("is_item"), F.col("holds"))).alias("bib_holds"))
 
 
 def notices_from_groups(groups: DataFrame, as_of: dt.datetime, tz: str,
@@ -145,7 +135,7 @@ def loan_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", exact: bool = F
                  due: DuePredicate | None = None, with_days_late: bool = True) -> DataFrame:
     """All loan notice groups (optionally restricted by ``due``), with ``days_late``."""
     rows = loan_notice_rows(t, tz, due)
-    groups = _exact(rows, t, due) if exact else _inflated(rows, t, due)
+    groups = _exact(rows, t) if exact else _inflated(rows, t)
     return notices_from_groups(groups, as_of, tz, with_days_late)
 
 

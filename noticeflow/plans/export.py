@@ -175,7 +175,10 @@ def write_manifest(records: DataFrame, spec: FeedSpec, root: str) -> None:
 
 @dataclass
 class RunResult:
-    """What a run wrote: its records, its manifest rows and the feeds that failed."""
+    """What a run wrote: its records, its manifest rows and the feeds that failed.
+
+    ``not_shared`` says why a computation that several feeds share was left to each of them.
+    """
 
     run_id: str
     run_date: dt.date
@@ -183,6 +186,7 @@ class RunResult:
     manifest: DataFrame | None
     written: list[str] = field(default_factory=list)
     failures: dict[str, str] = field(default_factory=dict)
+    not_shared: dict[str, str] = field(default_factory=dict)
 
 
 def share_lookups(spark: SparkSession, t: Tables, feeds: Sequence[str], path: str,
@@ -265,14 +269,13 @@ def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.da
     try:
         t = share_lookups(spark, t, feeds, os.path.join(run_path, "_lookups"), loan_pass)
     except Exception as exc:
-        result.failures["_lookups"] = f"{type(exc).__name__}: {exc}"
-        return result
+        # Each feed then computes its own, so only those that need the broken lookup fail.
+        result.not_shared["lookups"] = f"{type(exc).__name__}: {exc}"
     try:
         builders.update(share_loan_notices(spark, t, loan_pass, as_of, tz,
                                            os.path.join(run_path, "_loan_notices")))
-    except Exception:
-        # Each loan feed then computes its own notices and reports its own failure.
-        pass
+    except Exception as exc:
+        result.not_shared["loan_notices"] = f"{type(exc).__name__}: {exc}"
     for spec in specs:
         path = os.path.join(run_path, spec.feed)
         try:

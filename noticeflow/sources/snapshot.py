@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from noticeflow.schema import ID_COLUMNS, SCHEMAS, TABLE_NAMES
 from noticeflow.sources.tables import SchemaMismatch, Tables
 
-_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 _QUARANTINE = T.StructType([
     T.StructField("row", T.StringType()), T.StructField("snapshot_date", T.DateType()),
     T.StructField("table_name", T.StringType())])
@@ -66,14 +65,13 @@ def snapshot_load(spark: SparkSession, t: Tables, root: str, snapshot_date: dt.d
             result.failures[name] = str(exc)
             continue
         missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ID_COLUMNS[name]])
-        (df.where(~missing).withColumn("snapshot_date", F.lit(snapshot_date))
-         .write.mode("overwrite").options(**_OVERWRITE).partitionBy("snapshot_date")
-         .parquet(snapshot_path(root, name)))
-        (df.where(missing)
-         .select(F.lit(snapshot_date).alias("snapshot_date"), F.lit(name).alias("table_name"),
-                 F.to_json(F.struct(*df.columns)).alias("row"))
-         .write.mode("overwrite").options(**_OVERWRITE)
-         .partitionBy("snapshot_date", "table_name").parquet(quarantine_path(root)))
+        # The date's own folder is written, so a rerun without rows also replaces the old ones.
+        day = f"snapshot_date={snapshot_date.isoformat()}"
+        (df.where(~missing).write.mode("overwrite")
+         .parquet(os.path.join(snapshot_path(root, name), day)))
+        (df.where(missing).select(F.to_json(F.struct(*df.columns)).alias("row"))
+         .write.mode("overwrite")
+         .parquet(os.path.join(quarantine_path(root), day, f"table_name={name}")))
         loaded.append(name)
     if not loaded:
         return result

@@ -76,8 +76,7 @@ def _overdue_groups(t: Tables, as_of: dt.datetime, tz: str, days: tuple[int, int
     """Per-batch aggregation of arriving loans into overdue notice groups."""
     titles = title_candidates(t).checkpoint()
     barcodes = item_barcodes(t).checkpoint()
-    counts = (holdcounts.item_hold_counts(t).checkpoint(),
-              holdcounts.bib_hold_counts(t).checkpoint())
+    counts = holdcounts.record_hold_counts(t).checkpoint()
 
     def due(c):
         return due_days_between(c, as_of, tz, days[0], days[1])

@@ -13,6 +13,7 @@ adds to its key when the table is read.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ class AdditiveTable:
     def writer(self, aggregate: BatchAggregate) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function writing ``aggregate(batch)`` as the batch's partition."""
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            (aggregate(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.path))
+            # A batch without groups leaves an empty partition, which still tells the columns.
+            aggregate(batch).write.mode("overwrite").parquet(
+                os.path.join(self.path, f"batch_id={batch_id}"))
         return write_batch
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -183,3 +183,31 @@ def test_window_tags_match_each_window_taken_alone(spark, data_dir):
     for name, window in windows.items():
         alone = loans.window_notices(both, window, ordered=False)
         assert_same(tagged.where(tagged.feed == name).drop("feed").collect(), alone.collect())
+
+
+def test_unreadable_titles_fail_only_the_feeds_that_need_them(spark, out_dir):
+    def load(name):
+        if name == "subfield":
+            raise OSError("titles can't be read")
+        return t[name]
+
+    t = tables(spark)
+    feeds = runs.DAILY + runs.CONTACTS
+    result = export.run_feeds(spark, export.Tables(load), feeds, AS_OF, out_dir)
+    assert sorted(result.written) == sorted(runs.CONTACTS)
+    assert sorted(result.failures) == sorted(runs.DAILY)
+    assert "titles can't be read" in result.not_shared["lookups"]
+
+
+def test_missing_due_dates_publish_no_loan_file(spark, data_dir, out_dir):
+    from noticeflow import jobs
+    source, copy = os.path.join(data_dir, "sf0.001"), os.path.join(out_dir, "in")
+    os.mkdir(copy)
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), os.path.join(copy, name))
+    other = os.path.join(out_dir, "other")
+    spark.read.parquet(os.path.join(source, "checkout.parquet")).drop("due_gmt").write.parquet(other)
+    os.unlink(os.path.join(copy, "checkout.parquet"))
+    os.symlink(other, os.path.join(copy, "checkout.parquet"))
+    with pytest.raises(Exception, match="due_gmt"):
+        jobs.overdue_renewal_export(spark, copy)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from noticeflow import jobs
+from noticeflow.sources.tables import read_declared
 
 PLAIN = ["overdue_window", "overdue_weekly", "renewal_window", "holds_ready", "holds_on_shelf",
          "sms_patrons", "voice_patrons", "hold_status_summary", "top_held_titles",
@@ -44,3 +45,11 @@ def test_settled_filter_reaches_the_scan(spark, data_dir):
     scans = [line for line in physical(df).splitlines() if "record_metadata.parquet" in line
              and "record_last_updated_gmt" in line]
     assert scans and all("LessThan(record_last_updated_gmt" in s for s in scans)
+
+
+def test_holds_are_counted_before_any_join(spark, data_dir):
+    from noticeflow.operators.holdcounts import record_hold_counts
+    t = read_declared(spark, os.path.join(data_dir, "sf0.001"))
+    for exact in (False, True):
+        plan = record_hold_counts(t, exact)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("FileScan") == 1

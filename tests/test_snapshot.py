@@ -8,7 +8,7 @@ import pytest
 from noticeflow.schema import SCHEMAS, TABLE_NAMES
 from noticeflow.sources import snapshot
 from noticeflow.sources.tables import SchemaMismatch, read_tables
-from tests.tables import write_tables, ts
+from tests.tables import make_tables, ts, write_tables
 
 
 def test_counts_and_quarantine(spark, out_dir):
@@ -49,3 +49,16 @@ def test_source_row_counts(spark, data_dir):
     t = read_tables(spark, os.path.join(data_dir, "sf0.001"))
     got = {r.table_name: r.row_count for r in snapshot.source_row_counts(t).collect()}
     assert got["holds"] == 1350 and got["checkout"] == 320 and len(got) == 12
+
+
+def test_rerun_with_repaired_or_no_rows_reports_the_new_counts(spark, out_dir):
+    day = dt.date(2024, 2, 1)
+
+    def counts(rows):
+        loaded = snapshot.snapshot_load(
+            spark, make_tables(spark, item_record=rows), out_dir, day).counts
+        return next(tuple(r)[1:] for r in loaded.collect() if r.table_name == "item_record")
+
+    assert counts([(1, "-"), (2, "-"), (None, "-")]) == (3, 2, 1)
+    assert counts([(1, "-"), (2, "-")]) == (2, 2, 0)
+    assert counts([]) == (0, 0, 0)
