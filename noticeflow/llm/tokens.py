@@ -16,47 +16,59 @@ from tokenizers import Tokenizer
 MAX_WORDS = 1_000_000
 
 
+def _byte_characters() -> dict[int, str]:
+    """The characters by which byte-level tokenizers write bytes that don't print."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+#: Words on which the shortcut for letters must agree with the tokenizer before it is used.
+_PROBES = ("word", "Straße", "ÉLÈVE", "ciónque", "Ærøskøbing")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that splits on, and drops, white space."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.stops = {stop: self._whole(stop) for stop in ".,"}
+        self.direct = all(self._letters(w.lower()) == self._whole(w) for w in _PROBES)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of lower-case letters, from the model alone, which is several times faster."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
-    def _encode_words(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes())
-                          for w, e in zip(words, encoded, strict=True))
-
-    def _learn(self, words: set[str]) -> None:
-        """Add the words' ids.  Capitals, and a stop or comma after letters, don't change the ids
-        of the letters, so ``Word.`` is put together from ``word`` and ``.``."""
-        parts = {}
-        for word in words:
-            if word.isascii():
-                low = word.lower()
-                cut = low[-1:] in (".", ",") and low[:-1].isalpha()
-                parts[word] = (low[:-1], low[-1]) if cut else (low,)
-            else:
-                parts[word] = (word,)
-        self._encode_words([p for p in {p for ps in parts.values() for p in ps}
-                            if p not in self.known])
-        self.known.update((w, b"".join([self.known[p] for p in ps])) for w, ps in parts.items())
+    def _ids(self, word: str) -> bytes:
+        """A word's ids.  Capitals, and a stop or comma after letters, don't change the ids of the
+        letters, so ``Word.`` is put together from ``word`` and ``.``."""
+        low = word.lower()
+        end = low[-1:] if low[-1:] in self.stops else ""
+        stem = low[:-1] if end else low
+        if self.direct and stem.isalpha() and (stem.isascii() or max(stem) < "\u0250"):
+            return (self.known.get(stem) or self._letters(stem)) + self.stops.get(end, b"")
+        return self._whole(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*split)
-        unknown = {w for w in distinct if w not in self.known}
-        if unknown:
-            if len(self.known) + len(unknown) > MAX_WORDS:
-                self.known.clear()
-                unknown = distinct
-            self._learn(unknown)
+        # A table of the texts' own words is small enough to be fast.
+        own = {word: self.known.get(word) for word in set().union(*split)}
+        new = [word for word, ids in own.items() if ids is None]
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+        own.update((word, self._ids(word)) for word in new)
+        self.known.update((word, own[word]) for word in new)
         whole = [any(s in text for s in self.special) for text in texts]  # may span words
-        return [array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-                if odd else b"".join(map(self.known.__getitem__, words))
+        return [self._whole(text) if odd else b"".join(map(own.__getitem__, words))
                 for text, words, odd in zip(texts, split, whole, strict=True)]
 
 
