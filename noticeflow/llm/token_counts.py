@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from noticeflow.llm.tokens import BYTE_CHARACTERS
+
 RULES = ("first", "most", "share")
 #: Words whose tokens a worker keeps at once, about 170 MB.
 MAX_WORDS = 800_000
@@ -34,17 +37,43 @@ class OffsetEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _spans(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.offsets, "<u4").tobytes() for e in encoded]
+    def _spans(self, text: str) -> bytes:
+        offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets
+        return np.array(offsets, "<u4").tobytes()
+
+    def _after_space(self, word: str) -> bytes:
+        """Spans of a space and the word behind it.  Letters with at most a stop or comma behind them
+        go to the model directly, which is several times faster."""
+        end = word[-1:] if word[-1:] in (".", ",") else ""
+        stem = word[:-1] if end else word
+        if not stem.isalpha():
+            return self._spans(" " + word)
+        text = " " + stem
+        data = text.encode()
+        sizes = [len(t.value) for t in self.model.tokenize(
+            data.decode("latin-1").translate(BYTE_CHARACTERS))]
+        spans, at = array("I"), 0
+        if len(data) == len(text):
+            for size in sizes:
+                spans.extend((at, at + size))
+                at += size
+        else:  # tokens may end within a character
+            owner = [k for k, c in enumerate(text) for _ in c.encode()]
+            for size in sizes:
+                spans.extend((owner[at], owner[at + size - 1] + 1))
+                at += size
+        if end:
+            spans.extend((len(text), len(text) + 1))
+        return spans.tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """``(starts, ends)`` of the tokens in characters."""
         if any(s in text for s in self.special):
-            spans = np.frombuffer(self._spans([text])[0], "<u4").reshape(-1, 2).astype(np.int64)
+            spans = np.frombuffer(self._spans(text), "<u4").reshape(-1, 2).astype(np.int64)
             return spans[:, 0], spans[:, 1]
         first, *words = _NEXT_WORD.split(text)
         found = list(map(self.known.get, words))
@@ -53,9 +82,9 @@ class OffsetEncoder:
             if len(self.known) + len(new) > MAX_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            self.known.update(zip(new, self._spans([" " + w for w in new]), strict=True))
+            self.known.update((w, self._after_space(w)) for w in new)
             found = list(map(self.known.__getitem__, words))
-        found.insert(0, self._spans([first])[0])
+        found.insert(0, self._spans(first))
         begins = np.cumsum([0, len(first), *[len(w) + 1 for w in words[:-1]]])[:len(found)]
         spans = np.frombuffer(b"".join(found), "<u4").reshape(-1, 2).astype(np.int64)
         spans += np.repeat(begins, [len(f) // 8 for f in found])[:, None]
