@@ -15,7 +15,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from noticeflow.functions.columns import UTC_NAMES, _c, days_late, local_date, ntz
+from noticeflow.functions.columns import UTC_NAMES, _c, local_date, ntz
 
 _SLACK = dt.timedelta(days=1)
 
@@ -65,14 +65,6 @@ def due_days_at_least(ts: Column | str, as_of: dt.datetime, tz: str, lo: int) ->
     return (ts < ntz(hi)) & (local_date(ts, tz) <= F.lit(last_day))
 
 
-def due_on_week_steps(ts: Column | str, as_of: dt.datetime, tz: str, weeks: int = 7,
-                      step: int = 7) -> Column:
-    """days_late is step * w for some w in 1..weeks."""
-    today = as_of_date(as_of, tz)
-    late = days_late(today, local_date(ts, tz))
-    return due_days_between(ts, as_of, tz, step, step * weeks) & (late % step == 0)
-
-
 def settled(ts: Column | str, as_of: dt.datetime, age: dt.timedelta = dt.timedelta(hours=1)
             ) -> Column:
     """Last change strictly more than ``age`` before ``as_of``; NULL and later times fail."""

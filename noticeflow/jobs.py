@@ -12,10 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noticeflow import schema as S
 from noticeflow.operators import (
-    analytics, contacts, holdcounts, holds, households, loans, quality, records, sketches,
+    analytics, contacts, holdcounts, holds, households, loans, messages, pulls, quality, records,
+    sketches,
 )
-from noticeflow.plans import export, runs
+from noticeflow.plans import export, runs, unsent
 from noticeflow.plans.render import export_lines as render_lines
 from noticeflow.session import scratch_path
 from noticeflow.sources import snapshot
@@ -362,3 +364,42 @@ def hold_expiry_notices(spark, root):
 
 def loans_by_branch(spark, root):
     return analytics.loans_by_branch(_t(spark, root), SNAPSHOT_AS_OF, TZ)
+
+
+def frozen_hold_backlog(spark, root):
+    return analytics.frozen_hold_backlog(_t(spark, root))
+
+
+def card_expiry_notices(spark, root):
+    return analytics.card_expiry_notices(_t(spark, root), SNAPSHOT_AS_OF, TZ)
+
+
+def hold_pull_list(spark, root):
+    return pulls.hold_pull_list(_t(spark, root), SNAPSHOT_AS_OF)
+
+
+# Notices with a memory -------------------------------------------------------------------------
+
+def _sent(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(S.SENT_NOTICES).parquet(table_path(root, "sent_notices"))
+
+
+def notice_response(spark, root):
+    return messages.notice_response(_t(spark, root), _sent(spark, root))
+
+
+def unsent_notices(spark, root):
+    run = unsent.unsent_notice_export(spark, _checked(spark, root), _sent(spark, root),
+                                      SNAPSHOT_AS_OF, scratch_path(spark, "exports"), TZ)
+    _records(run.files)
+    return run.logged
+
+
+def patron_messages(spark, root):
+    """Today's messages; notices that need printed mail are written beside them."""
+    t = _t(spark, root)
+    known = messages.sent_before(t, _sent(spark, root), SNAPSHOT_AS_OF, TZ)
+    held, lent = unsent.stage_unsent(spark, t, known, SNAPSHOT_AS_OF, TZ)
+    numbers = messages.message_numbers(t).checkpoint()
+    messages.printed_mail(held, lent, numbers).write.parquet(scratch_path(spark, "printed-mail"))
+    return messages.patron_messages(held, lent, numbers)

@@ -36,16 +36,22 @@ def _ranked(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> D
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def _record_levels(t: Tables) -> DataFrame:
+    """``(record_id, level)``: 'item' or 'bib' for each record that is one."""
+    items = t.item_record.select(F.col("id").alias("record_id"), F.lit("item").alias("level"))
+    bibs = t.record_metadata.where(F.col("record_type_code") == S.BIB).select(
+        F.col("id").alias("record_id"), F.lit("bib").alias("level"))
+    return items.unionByName(bibs).groupBy("record_id").agg(F.max("level").alias("level"))
+
+
 def hold_status_summary(t: Tables) -> DataFrame:
-    """Holds per status and target level: item, bib or unknown record."""
-    items = (t.item_record.select(F.col("id").alias("record_id")).distinct()
-             .withColumn("is_item", F.lit(True)))
-    bibs = (t.record_metadata.where(F.col("record_type_code") == S.BIB)
-            .select(F.col("id").alias("record_id")).distinct().withColumn("is_bib", F.lit(True)))
-    h = t.holds.join(items, "record_id", "left").join(bibs, "record_id", "left")
-    level = (F.when(F.col("is_item"), F.lit("item")).when(F.col("is_bib"), F.lit("bib"))
-             .otherwise(F.lit("unknown")))
-    return (h.groupBy("status", level.alias("level"))
+    """Holds per status and target level: item, bib or unknown record.
+
+    Holds meet the levels in a single join, which Spark can split for a record with very many.
+    """
+    level = F.coalesce("level", F.lit("unknown"))
+    return (t.holds.join(_record_levels(t), "record_id", "left")
+            .groupBy("status", level.alias("level"))
             .agg(F.count(F.lit(1)).alias("holds"),
                  F.countDistinct("patron_record_id").alias("patrons"),
                  _count_if(F.col("is_frozen")).alias("frozen")))
@@ -217,7 +223,8 @@ def newly_overdue_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> Dat
     """Today's overdue notices whose (patron, item) pair was not in yesterday's feed.
 
     Notice groups do not depend on the as-of instant, only the due-date window does, so both
-    days come from one pass over the union of the two windows.
+    days come from one pass over the union of the two windows, and yesterday's pairs are marked
+    within the same rows.
     """
     today = as_of_date(as_of, tz)
     shift = (today - as_of_date(as_of - dt.timedelta(days=1), tz)).days
@@ -226,11 +233,10 @@ def newly_overdue_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> Dat
         return due_days_between(c, as_of, tz, 1 + min(shift, 0), 30 + max(shift, 0))
 
     rows = loans.loan_notices(t, as_of, tz, due=due)
-    today_rows = rows.where(F.col("days_late").between(1, 30))
-    yesterday = (rows.where((F.col("days_late") - shift).between(1, 30))
-                 .select("patron_no", "item_no").distinct())
-    return (today_rows.join(yesterday, ["patron_no", "item_no"], "left_anti")
-            .select(*S.LOAN_COLUMNS))
+    known = F.max((F.col("days_late") - shift).between(1, 30)).over(
+        Window.partitionBy("patron_no", "item_no"))
+    return (rows.withColumn("known", known)
+            .where(F.col("days_late").between(1, 30) & ~F.col("known")).select(*S.LOAN_COLUMNS))
 
 
 def sorted_loans(t: Tables, as_of: dt.datetime, tz: str = "UTC", n: int = 100) -> DataFrame:
@@ -254,25 +260,20 @@ def hold_expiry_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: in
     """Waiting, unfrozen holds whose request lapses within ``days`` local days from today.
 
     One row per hold, so the patron can be told to act before the hold expires: the hold id,
-    patron number, whether it asks for an item, a bib or an unknown record, the local expiry date (MM-DD-YYYY),
-    the whole days left and the pickup location.  Holds of patrons without a patron record
+    patron number, whether it asks for an item, a bib or an unknown record, the local expiry date
+    (MM-DD-YYYY), the whole days left and the pickup location.  Holds of patrons without a patron record
     number are left out, as in every notice feed.
     """
     today = as_of_date(as_of, tz)
     h = t.holds.where((F.col("status") == S.WAITING) & ~F.col("is_frozen")
                       & day_window("expires_gmt", today, today + dt.timedelta(days=days - 1), tz))
-    items = t.item_record.select(F.col("id").alias("record_id")).distinct().withColumn(
-        "is_item", F.lit(True))
-    bibs = (t.record_metadata.where(F.col("record_type_code") == S.BIB)
-            .select(F.col("id").alias("record_id")).distinct().withColumn("is_bib", F.lit(True)))
     expires = local_date("expires_gmt", tz)
     return (h.join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
                    "patron_record_id")
-            .join(items, "record_id", "left").join(bibs, "record_id", "left")
+            .join(_record_levels(t), "record_id", "left")
             .select(F.col("id").alias("hold_id"),
                     record_no(S.PATRON, "patron_num").alias("patron_no"),
-                    F.when(F.col("is_item"), F.lit("item")).when(F.col("is_bib"), F.lit("bib"))
-                    .otherwise(F.lit("unknown")).alias("level"),
+                    F.coalesce("level", F.lit("unknown")).alias("level"),
                     F.date_format(expires, "MM-dd-yyyy").alias("expires_date"),
                     F.datediff(expires, F.lit(today)).alias("days_left"),
                     F.col("pickup_location_code").alias("pickup_location")))
@@ -293,3 +294,39 @@ def loans_by_branch(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame
             .agg(F.count(F.lit(1)).alias("loans"),
                  _count_if(local_date("due_gmt", tz) < F.lit(today)).alias("overdue"),
                  F.countDistinct("patron_record_id").alias("patrons")))
+
+
+def frozen_hold_backlog(t: Tables) -> DataFrame:
+    """Per bib, waiting holds that are frozen against those that are active.
+
+    Holds on a linked item count for each of its bibs.  They are counted per record before the
+    links are joined.
+    """
+    frozen = F.coalesce("is_frozen", F.lit(False))
+    per_record = (t.holds.where(F.col("status") == S.WAITING).groupBy("record_id")
+                  .agg(_count_if(frozen).alias("frozen"), _count_if(~frozen).alias("active")))
+    links = item_links(t, primary_only=False).select(
+        "bib_record_id", F.col("item_record_id").alias("record_id"))
+    bibs = (t.record_metadata.where(F.col("record_type_code") == S.BIB)
+            .select(F.col("id").alias("bib_record_id"))
+            .unionByName(links.select("bib_record_id")))
+    asked = links.unionByName(bibs.select("bib_record_id", F.col("bib_record_id").alias("record_id")))
+    total = F.col("frozen_holds") + F.col("active_holds")
+    return (asked.distinct().join(per_record, "record_id").groupBy("bib_record_id")
+            .agg(F.sum("frozen").alias("frozen_holds"), F.sum("active").alias("active_holds"))
+            .withColumn("frozen_share", F.col("frozen_holds") / total))
+
+
+def card_expiry_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", days: int = 30
+                        ) -> DataFrame:
+    """Patrons with a notice today whose card has expired or expires within ``days`` days."""
+    expires = local_date("expiration_date_gmt", tz)
+    left = F.datediff(expires, F.lit(as_of_date(as_of, tz)))
+    cards = t.patron_record.where(left <= days).select(
+        F.col("id").alias("patron_record_id"), F.date_format(expires, "MM-dd-yyyy").alias(
+            "expiration_date"), left.alias("days_left"))
+    numbered = cards.join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
+                          "patron_record_id").withColumn("patron_no",
+                                                         record_no(S.PATRON, "patron_num"))
+    return numbered.join(patron_notice_digest(t, as_of, tz), "patron_no", "left_semi").select(
+        "patron_record_id", "patron_no", "expiration_date", "days_left")

@@ -191,12 +191,34 @@ def notices_in_windows(t: Tables, as_of: dt.datetime, tz: str, windows: list[Lat
     """Loan notices, with ``days_late``, of loans in any of ``windows``: one pass for several
     feeds.  A group has one due date, so ``window_notices`` on this result gives exactly the
     notices of each single window."""
+    return loan_notices(t, as_of, tz, exact=exact, due=_in_any(windows, as_of, tz),
+                        with_days_late=True)
+
+
+def _in_any(windows: list[LateWindow], as_of: dt.datetime, tz: str) -> DuePredicate:
     tests = [w.due(as_of, tz) for w in windows]
+    return lambda c: reduce(lambda a, b: a | b, [test(c) for test in tests])
 
-    def due(c: Column) -> Column:
-        return reduce(lambda a, b: a | b, [test(c) for test in tests])
 
-    return loan_notices(t, as_of, tz, exact=exact, due=due, with_days_late=True)
+def notified_patrons(t: Tables, as_of: dt.datetime, tz: str, windows: list[LateWindow]
+                     ) -> DataFrame:
+    """``(patron_no, days_late)`` of the loans that get a notice in any of ``windows``.
+
+    Titles and hold counts never decide whether a loan gets a notice, so neither is read.
+    """
+    items = (t.item_record.select(F.col("id").alias("item_record_id"))
+             .join(record_numbers_of(t, S.ITEM, "item_record_id", "item_num"), "item_record_id",
+                   "left_semi")
+             .join(item_barcodes(t), "item_record_id", "left_semi")
+             .join(item_links(t, primary_only=False), "item_record_id", "left_semi"))
+    patrons = (record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num")
+               .join(t.patron_record.select(F.col("id").alias("patron_record_id")),
+                     "patron_record_id", "left_semi"))
+    late = days_late(as_of_date(as_of, tz), local_date("due_gmt", tz))
+    return (t.checkout.where(_in_any(windows, as_of, tz)(F.col("due_gmt")))
+            .select("patron_record_id", "item_record_id", late.alias("days_late"))
+            .join(items, "item_record_id", "left_semi").join(patrons, "patron_record_id")
+            .select(record_no(S.PATRON, "patron_num").alias("patron_no"), "days_late"))
 
 
 def window_notices(notices: DataFrame, window: LateWindow, weekly: bool = False,

@@ -10,8 +10,9 @@ quantile summary.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticeflow import schema as S
@@ -23,29 +24,31 @@ HLL_LG_K = 12
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def _estimate(feed: str, df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull()).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double").alias(
-            "patrons_estimate")).select(F.lit(feed).alias("feed"), "patrons_estimate")
+def _estimates(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """One row per feed, from one pass over ``df``: the distinct non-null values of its column."""
+    sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double")
+                        .alias(feed) for feed, column in columns.items()])
+    return sketches.unpivot([], list(columns), "feed", "patrons_estimate")
 
 
 def approx_notified_patrons(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame:
-    """Estimated distinct patrons in each notice feed (patron number, or card barcode)."""
-    feeds = [
-        ("holds_on_shelf", holds.holds_on_shelf(t, tz), "patron_no"),
-        ("holds_ready", holds.holds_ready(t, as_of, tz), "patron_no"),
-        ("overdue_weekly", loans.overdue_weekly(t, as_of, tz, ordered=False), "patron_no"),
-        ("overdue_window", loans.overdue_window(t, as_of, tz, ordered=False), "patron_no"),
-        ("renewal_exact", loans.renewal_exact(t, as_of, tz, ordered=False), "patron_no"),
-        ("renewal_window", loans.renewal_window(t, as_of, tz, ordered=False), "patron_no"),
-        ("sms_patrons", contacts.sms_patrons(t, ordered=False), "barcode"),
-        ("voice_patrons", contacts.voice_patrons(t, ordered=False), "barcode"),
-    ]
-    out = None
-    for name, df, column in feeds:
-        one = _estimate(name, df, column)
-        out = one if out is None else out.unionByName(one)
-    return out
+    """Estimated distinct patrons in each notice feed (patron number, or card barcode).
+
+    The four loan feeds share one pass over the loans.
+    """
+    windows = {"overdue_weekly": loans.overdue_weekly_days(),
+               "overdue_window": loans.overdue_window_days(),
+               "renewal_exact": loans.renewal_exact_days(),
+               "renewal_window": loans.renewal_window_days()}
+    lent = loans.notified_patrons(t, as_of, tz, list(windows.values()))
+    patron, card = F.col("patron_no"), F.col("barcode")
+    return reduce(DataFrame.unionByName, [
+        _estimates(holds.holds_on_shelf(t, tz), {"holds_on_shelf": patron}),
+        _estimates(holds.holds_ready(t, as_of, tz), {"holds_ready": patron}),
+        _estimates(lent, {feed: F.when(window.holds(F.col("days_late")), patron)
+                          for feed, window in windows.items()}),
+        _estimates(contacts.sms_patrons(t, ordered=False), {"sms_patrons": card}),
+        _estimates(contacts.voice_patrons(t, ordered=False), {"voice_patrons": card})])
 
 
 def approx_hold_queue_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:

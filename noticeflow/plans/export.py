@@ -4,15 +4,14 @@ Layout under an export root::
 
     files/run_date=YYYY-MM-DD/destination=<D>/file=<name>/part-*.txt    the feed files
     manifest/run_date=YYYY-MM-DD/destination=<D>/file=<name>/*.parquet  one row per file
-    _records/<run id>/<feed>/*.parquet                                  records of each run
 
 A feed file is the folder ``file=<name>``: its parts, concatenated in name order, are the file's
 bytes (header line first, then the records in file order, each ending in LF, UTF-8).  Lines are
 globally sorted with a range partitioning, so a large feed is written by many tasks and no task
 or driver ever holds a whole file; a small feed is one part.
 
-A run writes each feed on its own: records are staged once (the feed query runs once), then the
-files and the manifest are written from the staged records with dynamic partition overwrite.
+A run writes each feed on its own: records are staged once in the session's work folder (the feed
+query runs once), then the files and the manifest are written from the staged records with dynamic partition overwrite.
 So a rerun of a date replaces only that date's files, earlier dates stay as history, and a
 failed feed commits nothing (Spark's commit protocol publishes a file only when its job
 succeeds) while the other feeds of the run go on.
@@ -34,6 +33,7 @@ from noticeflow import schema as S
 from noticeflow.functions.predicates import as_of_date
 from noticeflow.operators import contacts, holds, loans, records
 from noticeflow.plans.render import is_unsafe, to_line
+from noticeflow.session import scratch_path
 from noticeflow.sources.tables import Tables
 
 
@@ -264,10 +264,11 @@ def run_feeds(spark: SparkSession, t: Tables, feeds: Iterable[str], as_of: dt.da
     run_id = uuid.uuid4().hex
     staged: list[str] = []
     result = RunResult(run_id, run_date, None, None)
-    run_path = os.path.join(root, "_records", run_id)
+    run_path = scratch_path(spark, "feed-run")
     loan_pass = loan_pass_feeds([f for f in feeds if f not in custom])
     try:
-        t = share_lookups(spark, t, feeds, os.path.join(run_path, "_lookups"), loan_pass)
+        t = share_lookups(spark, t, [f for f in feeds if f not in custom],
+                          os.path.join(run_path, "_lookups"), loan_pass)
     except Exception as exc:
         # Each feed then computes its own, so only those that need the broken lookup fail.
         result.not_shared["lookups"] = f"{type(exc).__name__}: {exc}"

@@ -57,6 +57,11 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Log of the notices that went out, kept beside the circulation tables.
+SENT_NOTICES = _struct(
+    ("id", _L), ("sent_gmt", _TS), ("feed", _S), ("channel", _S), ("patron_record_id", _L),
+    ("item_record_id", _L), ("due_gmt", _TS), ("outcome", _S))
+
 # Columns that identify a row; a row with any of them null cannot be joined and is quarantined.
 ID_COLUMNS: dict[str, tuple[str, ...]] = {
     "checkout": ("id",),

@@ -35,6 +35,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system Spark can reach; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20
                      ) -> dict[str, str]:
     """Session settings for a cluster run over ``input_bytes`` of snapshot on ``cores`` cores.

@@ -4,11 +4,11 @@
   Parquet table (file sink: exactly once through the checkpoint).  Each notice depends on its
   own hold row only, so the other tables are joined as static reference data.
 * ``overdue_window_stream``: overdue notice groups maintained as loan rows arrive.  Each
-  micro-batch joins its loans to the lookups and writes its groups' partial hold sums to an
-  ``AdditiveTable``; reading adds them up per group.
+  micro-batch joins its loans to the lookups and merges its groups' hold sums into a
+  ``MergedTable``, which has one row per group.
 * ``checkout_hourly_stream`` and ``hold_placement_daily_stream``: counts per hour of checkout
-  and per placement day and branch, written the same way, so a row arriving weeks late still
-  adds to its window and no state grows with the history.  Distinct patrons per hour stay exact:
+  and per placement day and branch, written to an ``AdditiveTable``, so a row arriving weeks late
+  still adds to its window and no state grows with the history.  Distinct patrons per hour stay exact:
   batches write counts per (hour, patron), and patrons are counted when the table is read.
 
 Static lookups (titles, barcodes, hold counts) are checkpointed once when a stream starts, so
@@ -31,7 +31,7 @@ from noticeflow.operators import holdcounts, holds, loans
 from noticeflow.operators.records import item_barcodes, title_candidates
 from noticeflow.session import work_root
 from noticeflow.sources.tables import Tables
-from noticeflow.streaming.sinks import AdditiveTable
+from noticeflow.streaming.sinks import AdditiveTable, MergedTable
 
 
 @dataclass
@@ -62,6 +62,7 @@ def holds_ready_stream(t: Tables, hold_rows: DataFrame, as_of: dt.datetime, path
                        interval: str | None = None) -> StreamingQuery:
     """Append ready-for-pickup notices of arriving holds to ``paths.table``."""
     work_root(hold_rows.sparkSession)
+    t = t.with_derived(title_candidates=title_candidates(t).checkpoint())
     notices = holds.holds_ready(t, as_of, tz, holds=hold_rows)
     writer = (notices.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.table))
@@ -94,9 +95,9 @@ def overdue_window_stream(t: Tables, loan_rows: DataFrame, as_of: dt.datetime,
                           paths: StreamPaths, tz: str = "UTC", days: tuple[int, int] = (1, 30),
                           available_now: bool = False, interval: str | None = None
                           ) -> StreamingQuery:
-    """Maintain overdue notice groups of arriving loans in an additive table."""
+    """Maintain overdue notice groups of arriving loans, one row per group."""
     work_root(loan_rows.sparkSession)
-    sink = AdditiveTable(paths.table, loans.GROUP_KEYS)
+    sink = MergedTable(paths.table, loans.GROUP_KEYS)
     writer = (loan_rows.writeStream.foreachBatch(sink.writer(_overdue_groups(t, as_of, tz, days)))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, interval).start()
@@ -104,7 +105,7 @@ def overdue_window_stream(t: Tables, loan_rows: DataFrame, as_of: dt.datetime,
 
 def read_overdue_window(spark: SparkSession, paths: StreamPaths, as_of: dt.datetime,
                         tz: str = "UTC") -> DataFrame:
-    groups = AdditiveTable(paths.table, loans.GROUP_KEYS).read(spark)
+    groups = MergedTable(paths.table, loans.GROUP_KEYS).read(spark)
     return loans.sort_notices(loans.notices_from_groups(groups, as_of, tz, False))
 
 

@@ -1,6 +1,9 @@
-"""An additive table for streaming counts, written exactly once per micro-batch.
+"""Tables of streaming counts, in which every micro-batch counts exactly once.
 
-Each micro-batch is aggregated on its own (partial, then final, inside the batch) and its
+``MergedTable`` keeps one row per key: each micro-batch writes a new version, the one before it plus
+its own sums.  It suits results of bounded size, such as the notices of a few weeks.
+
+``AdditiveTable`` suits results that grow with the history.  Each micro-batch is aggregated on its own (partial, then final, inside the batch) and its
 partial sums are written as the batch's own partition (``batch_id=N``).  A batch replayed after
 a failure has the same input offsets and replaces its own partition, so a restart neither loses
 nor repeats rows.  Readers add the partial sums up per key.
@@ -19,6 +22,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.session import folder_names
+
 BatchAggregate = Callable[[DataFrame], DataFrame]
 
 
@@ -42,3 +47,53 @@ class AdditiveTable:
         rows = spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+class MergedTable:
+    """One row per key, with its measures summed over all batches, in ``version=N`` of ``path``.
+
+    A batch replayed after a failure starts from the version before its own again.  Versions that
+    this writer made are removed once two later ones exist.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path
+        self.keys = tuple(keys)
+
+    def _version(self, number: int) -> str:
+        return os.path.join(self.path, f"version={number}")
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last version that was written to its end."""
+        found = sorted((int(name.split("=")[1]) for name in folder_names(spark, self.path)
+                        if name.startswith("version=")), reverse=True)
+        return next((n for n in found if (before is None or n < before)
+                     and "_SUCCESS" in folder_names(spark, self._version(n))), None)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    def writer(self, aggregate: BatchAggregate) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function merging ``aggregate(batch)`` into the table."""
+        made: list[int] = []
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            rows = aggregate(batch)
+            last = self._latest(spark, before=batch_id)
+            if last is not None:
+                rows = spark.read.parquet(self._version(last)).unionByName(rows)
+            self._summed(rows).write.mode("overwrite").parquet(self._version(batch_id))
+            made.append(batch_id)
+            while len(made) > 2:
+                old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._version(made.pop(0)))
+                old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+        return write_batch
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        last = self._latest(spark)
+        if last is None:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
+        return spark.read.parquet(self._version(last))
