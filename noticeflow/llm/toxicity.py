@@ -54,6 +54,9 @@ def _features(words: set[bytes]) -> set[bytes]:
     return out
 
 
+_NAMED = _features(set(_SWAP))
+
+
 def _swapped(words: set[bytes]) -> set[bytes] | None:
     """The words with every identity term replaced by another of its kind, if there is one."""
     if words.isdisjoint(_SWAP):
@@ -68,6 +71,11 @@ class ToxicityModel:
     bias: float
     weights: dict[bytes, float]
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether the labels showed anything but named groups that marks toxic or clean texts."""
+        return not self.weights.keys() <= _NAMED
+
     @functools.cached_property
     def beginnings(self) -> set[bytes]:
         return {f.lstrip(b"<") for f in self.weights if f.startswith(b"<")}
@@ -152,7 +160,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     rate1 = (F.col("toxic") + 0.5) / (toxic + 1)
     rate0 = (F.col("clean") + 0.5) / (clean + 1)
     spread = F.sqrt(rate1 * (1 - rate1) / toxic + rate0 * (1 - rate0) / clean)
-    named = F.array(*[F.lit(f) for f in _features(set(_SWAP))])
+    named = F.array(*[F.lit(f) for f in _NAMED])
     contrast, is_named = F.abs(rate1 - rate0) / spread, F.array_contains(named, F.col("feature"))
     best = (seen.where(is_named | (contrast >= min_contrast))
             .orderBy(is_named.desc(), contrast.desc(), "feature")
@@ -197,7 +205,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; columns stay as they are."""
+    """``docs`` without the documents that score ``threshold`` or more; columns stay as they are.
+
+    A model that can't tell texts apart drops nothing.  That is one fitted without labelled texts,
+    with labels of one kind only, or with too few texts to show a difference between the kinds.
+    """
+    if not model.tells_apart:
+        return docs
 
     @F.pandas_udf("double")
     def score(texts):

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from noticeflow.llm import queries, toxicity
 from tests.llm.frames import documents
 
@@ -66,3 +67,20 @@ def test_without_labels_of_both_kinds(spark):
     docs, labels = labelled(spark, biased_rows())
     assert toxicity.train_toxicity(docs, labels.limit(0)).score("x") == 0.5
     assert toxicity.train_toxicity(docs, labels.where("toxic = 0")).score("x") < 0.5
+
+
+def test_drops_nothing_without_telling_labels(spark):
+    docs, labels = labelled(spark, biased_rows())
+    unmatched = labels.withColumn("doc_id", F.col("doc_id") + 10**6)
+    unlabelled = labels.withColumn("toxic", F.lit(None).cast("int"))
+    for poor in (labels.limit(0), unlabelled, unmatched, labels.where("toxic = 1"),
+                 labels.where("doc_id < 4")):
+        model = toxicity.train_toxicity(docs, poor)
+        assert toxicity.drop_toxic(docs, model).count() == 600
+    assert toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels)).count() < 600
+
+
+def test_stage_keeps_the_corpus_without_labels(spark, out_dir):
+    docs, labels = labelled(spark, biased_rows()[:20])
+    labels.limit(0).write.parquet(os.path.join(out_dir, "labels.parquet"))
+    assert corpus_pipeline.without_toxic(spark, docs, out_dir).count() == 20
