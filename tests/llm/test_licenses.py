@@ -1,6 +1,15 @@
+from importlib import metadata
+
+import pytest
 from pyspark.sql import functions as F
 
-from noticeflow.llm.licenses import TEMPLATES, TemplateIndex, scan_licenses
+from noticeflow.llm.licenses import (
+    TEMPLATES,
+    TemplateIndex,
+    scan_licenses,
+    standard_templates,
+    stated_license,
+)
 from tests.llm.frames import documents
 
 MIT, GPL = TEMPLATES["MIT"], TEMPLATES["GPL-3.0"]
@@ -34,3 +43,56 @@ def test_empty_and_repeated(spark):
     assert scan_licenses(documents(spark, []), F.lit("x/y")).count() == 0
     rows = scan_licenses(documents(spark, [(1, MIT), (1, MIT), (None, "x")]), F.lit("d/f")).collect()
     assert sorted((r["doc_id"] or 0, r["license"]) for r in rows) == [(0, "MIT"), (1, "MIT"), (1, "MIT")]
+
+
+INDEX = TemplateIndex(standard_templates())
+# The author and the program are made up for the test.
+GPL_HEADER = """# Copyright (C) 2020  A. Writer
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version %d of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+import os
+""" + "print(os.name)\n" * 50
+
+
+def stated(text):
+    return stated_license(text, INDEX, 0.8)[0]
+
+
+def test_every_standard_template_states_its_licence():
+    for name, texts in standard_templates().items():
+        assert {stated(text) for text in texts} == {name}
+
+
+@pytest.mark.parametrize("package, file, name", [
+    ("pytest", "LICENSE", "MIT"), ("pluggy", "LICENSE", "MIT"),
+    ("packaging", "LICENSE.APACHE", "Apache-2.0"), ("packaging", "LICENSE.BSD", "BSD-2-Clause")])
+def test_licence_files_of_installed_packages(package, file, name):
+    text = next(f for f in metadata.files(package) if f.name == file).read_text()
+    assert stated_license(text, INDEX, 0.8)[::2] == (name, True)
+
+
+@pytest.mark.parametrize("text, name", [
+    (GPL_HEADER % 3, "GPL-3.0"), (GPL_HEADER % 2, "GPL-2.0"),
+    ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only OR bsd-3-clause) */", "(GPL-2.0 OR BSD-3-Clause)"),
+    ("<!-- SPDX-License-Identifier: Zlib-->", "Zlib"), ("SPDX-License-Identifier: NONE", None),
+    ("Licensed under CC BY 3.0.", None), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
+     "file.", None)])
+def test_headers_and_tags(text, name):
+    assert stated(text) == name
+
+
+def test_full_text_is_inherited(spark):
+    mit, gpl = (standard_templates()[name][-1] for name in ("MIT", "GPL-3.0"))
+    got = scan(spark, [("a/LICENSE", "Copyright (c) 2020 A. Writer\n\n" + mit), ("a/x.c", "int x;"),
+                       ("a/b/terms", gpl), ("a/b/y.c", "int y;")])
+    assert got == {0: ("MIT", "text"), 1: ("MIT", "inherited"), 2: ("GPL-3.0", "text"),
+                   3: ("GPL-3.0", "inherited")}
