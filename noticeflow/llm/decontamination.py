@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,7 +106,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """
     spark = docs.sparkSession
     turns = [spark.sparkContext.broadcast(portion) for portion in _turns(benchmark, table_bytes)]
-    per = round(1 / min_part)
+    part = Fraction(str(min_part))
 
     def search(batches):
         ready = [pattern_tables(turns[0].value, window)] if len(turns) == 1 else None
@@ -125,7 +126,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hit, pa.int64()),
                  pa.array([sorted(found) for found in items], pa.list_(pa.string())),
-                 pa.array([h > 0 and per * h >= n for h, n in zip(hit, sizes, strict=True)],
+                 pa.array([h > 0 and h >= part * n for h, n in zip(hit, sizes, strict=True)],
                           pa.bool_())],
                 ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"])
 

@@ -80,3 +80,13 @@ def test_empty_tables(spark):
     clean = contamination_digest(find_contamination(docs, none)).collect()
     assert len(clean) == len(TEXTS) and not any(r["n_items"] or r["contaminated"] for r in clean)
     assert find_contamination(documents(spark, []), none).count() == 0
+
+
+@pytest.mark.parametrize("min_part, wanted", [(0.7, {7, 8, 9, 10}), (0.4, {4, 5, 6, 7, 8, 9, 10})])
+def test_least_part_is_exact(spark, min_part, wanted):
+    passage = [f"w{k}" for k in range(20)]
+    docs = documents(spark, [(k, " ".join(passage[:2 * k] + ["x"] * (20 - 2 * k)))
+                             for k in range(1, 11)])
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    found = find_contamination(docs, items, window=2, min_part=min_part)
+    assert {r["doc_id"] for r in found.where("contaminated").collect()} == wanted
