@@ -9,16 +9,18 @@ Most of a clean document is thus never looked at.
 
 from __future__ import annotations
 
-import hashlib
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Benchmark text, in bytes, whose tables a worker holds at once; more is searched in turns.
+from noticeflow.session import scratch_path
+
+#: Benchmark text, in bytes, whose tables a worker holds at once; more is searched for in turns.
 TABLE_BYTES = 4 << 20
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
@@ -75,23 +77,69 @@ def pattern_tables(items: list[tuple[str, str]], window: int) -> list[PatternTab
     return [PatternTable(size, found) for size, found in sorted(patterns.items())]
 
 
-def _turns(benchmark: DataFrame, limit: int) -> list[list[tuple[str, str]]]:
-    """The benchmark's items in portions of at most ``limit`` bytes of text (or one item).
+def _portions(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark's items in portions of at most ``limit`` characters of text (or one item).
 
-    The portion is worked out where the items are; the driver holds one portion at a time only as
-    long as it takes to send it out.
+    A portion is read when it is asked for.
     """
-    portions: list[list[tuple[str, str]]] = [[]]
+    portion: list[tuple[str, str]] = []
     size = 0
     rows = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("item_id").cast("string"), "text")
     for item, text in rows.toLocalIterator():
-        if portions[-1] and size + len(text) > limit:
-            portions.append([])
-            size = 0
-        portions[-1].append((item, text))
+        if portion and size + len(text) > limit:
+            yield portion
+            portion, size = [], 0
+        portion.append((item, text))
         size += len(text)
-    return portions
+    yield portion
+
+
+def _search(texts: list[str | None], tables: list[PatternTable]
+            ) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+    """``(words, spans, items)`` of each text: its length, what is hit, and by which items."""
+    for text in texts:
+        words = words_of(text)
+        spans: set[tuple[int, int]] = set()
+        items: set[str] = set()
+        for table in tables:
+            for start, found in table.find(words):
+                spans.add((start, start + table.size))
+                items |= found
+        yield len(words), _merged(spans), items
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words in spans that don't touch, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _is_contaminated(size: int, spans: list[tuple[int, int]], part: Fraction) -> bool:
+    hit = _length(spans)
+    return hit > 0 and hit >= part * size
+
+
+def _length(spans: list[tuple[int, int]]) -> int:
+    return sum([end - start for start, end in spans])
+
+
+def _report(ids: pa.Array, found: list[tuple[int, list[tuple[int, int]], set[str]]], part: Fraction
+            ) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array([size for size, _, _ in found], pa.int64()),
+         pa.array([_length(spans) for _, spans, _ in found], pa.int64()),
+         pa.array([sorted(items) for _, _, items in found], pa.list_(pa.string())),
+         pa.array([_is_contaminated(size, spans, part) for size, spans, _ in found], pa.bool_())],
+        ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"])
+
+
+_REPORT = "n_words long, n_hit long, item_ids array<string>, contaminated boolean"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -103,46 +151,79 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     sorted as strings.  A document is contaminated if at least ``min_part`` of its words, and at
     least one, are hit.  Null and empty texts have no words.  Items without id or words are passed
     over, repeated ones change nothing.  Repeated documents get a row each.
+
+    A benchmark of more than ``table_bytes`` is searched for in portions, right away.
     """
-    spark = docs.sparkSession
-    turns = [spark.sparkContext.broadcast(portion) for portion in _turns(benchmark, table_bytes)]
     part = Fraction(str(min_part))
+    portions = _portions(benchmark, table_bytes)
+    first, second = next(portions), next(portions, None)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    if second is not None:
+        numbered = _numbered(docs.select("doc_id", "text"))
+        hits = _search_in_turns(numbered, itertools.chain([first, second], portions), window)
+
+        def merge(batches):
+            for batch in batches:
+                ids, sizes, spans, items = batch.columns
+                yield _report(ids, [
+                    (size, _merged((s["start"], s["end"]) for s in own), set(names))
+                    for size, own, names in zip(sizes.to_pylist(), spans.to_pylist(),
+                                                items.to_pylist(), strict=True)], part)
+
+        return hits.drop("row").mapInArrow(merge, f"doc_id {kind}, {_REPORT}")
+    sent = docs.sparkSession.sparkContext.broadcast(first)
 
     def search(batches):
-        ready = [pattern_tables(turns[0].value, window)] if len(turns) == 1 else None
+        tables = pattern_tables(sent.value, window)
         for batch in batches:
-            texts = [words_of(text) for text in batch.column(1).to_pylist()]
-            spans = [set() for _ in texts]
-            items = [set() for _ in texts]
-            for k in range(len(turns)):
-                tables = ready[0] if ready else pattern_tables(turns[k].value, window)
-                for row, words in enumerate(texts):
-                    for table in tables:
-                        for start, found in table.find(words):
-                            spans[row].add((start, start + table.size))
-                            items[row] |= found
-            hit = [_covered(found) for found in spans]
-            sizes = [len(words) for words in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hit, pa.int64()),
-                 pa.array([sorted(found) for found in items], pa.list_(pa.string())),
-                 pa.array([h > 0 and h >= part * n for h, n in zip(hit, sizes, strict=True)],
-                          pa.bool_())],
-                ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"])
+            yield _report(batch.column(0), list(_search(batch.column(1).to_pylist(), tables)), part)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        search, f"doc_id {kind}, n_words long, n_hit long, item_ids array<string>, "
-                "contaminated boolean")
+    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, {_REPORT}")
 
 
-def _covered(spans: set[tuple[int, int]]) -> int:
-    """Words that lie in at least one span."""
-    total = reach = 0
-    for start, end in sorted(spans):
-        total += max(0, end - max(start, reach))
-        reach = max(reach, end)
-    return total
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: the documents with a number each, written so that the numbers stay."""
+    spark = docs.sparkSession
+    written = scratch_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")
+                ).write.parquet(written)
+    return spark.read.parquet(written)
+
+
+def _search_in_turns(numbered: DataFrame, portions: Iterable[list[tuple[str, str]]], window: int
+                     ) -> DataFrame:
+    """``row, doc_id, n_words, spans, items`` of every document, with the hits of all portions.
+
+    Each portion is sent out, searched for in all documents and dropped before the next but one is
+    read.  What it hits is written; from the second portion on that is only rows with hits.
+    """
+    spark = numbered.sparkSession
+    texts = numbered.select("row", "doc.doc_id", "doc.text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    schema = (f"row long, doc_id {kind}, n_words long, spans array<struct<start: int, end: int>>, "
+              "items array<string>")
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    written = []
+    for turn, portion in enumerate(portions):
+        sent = spark.sparkContext.broadcast(portion)
+
+        def search(batches, sent=sent, every=turn == 0):
+            tables = pattern_tables(sent.value, window)
+            for batch in batches:
+                found = list(_search(batch.column(2).to_pylist(), tables))
+                out = pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array([f[0] for f in found], pa.int64()),
+                     pa.array([[{"start": a, "end": b} for a, b in f[1]] for f in found], span),
+                     pa.array([sorted(f[2]) for f in found], pa.list_(pa.string()))],
+                    ["row", "doc_id", "n_words", "spans", "items"])
+                yield out if every else out.filter(pa.array([bool(f[1]) for f in found], pa.bool_()))
+
+        written.append(scratch_path(spark, "hits"))
+        texts.mapInArrow(search, schema).write.parquet(written[-1])
+        sent.destroy()
+    return (spark.read.schema(schema).parquet(*written).groupBy("row", "doc_id", "n_words")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans"),
+                 F.flatten(F.collect_list("items")).alias("items")))
 
 
 def contamination_digest(found: DataFrame) -> DataFrame:

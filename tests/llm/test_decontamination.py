@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from noticeflow.llm import decontamination
 from noticeflow.llm.decontamination import (
     contamination_digest,
     drop_contaminated,
@@ -90,3 +91,20 @@ def test_least_part_is_exact(spark, min_part, wanted):
     items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
     found = find_contamination(docs, items, window=2, min_part=min_part)
     assert {r["doc_id"] for r in found.where("contaminated").collect()} == wanted
+
+
+def test_reads_a_portion_after_searching_for_earlier_ones(spark, monkeypatch):
+    sent, before = [], []
+    send, portions = spark.sparkContext.broadcast, decontamination._portions
+
+    def watched(*args):
+        for portion in portions(*args):
+            before.append(len(sent))
+            yield portion
+
+    monkeypatch.setattr(decontamination, "_portions", watched)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda p: sent.append(p) or send(p))
+    items = spark.createDataFrame([(k, f"a{k} b{k}") for k in range(4)], "item_id long, text string")
+    found = find_contamination(documents(spark, ["a1 b1 a3 b3"]), items, table_bytes=5).collect()
+    assert [(r["n_hit"], r["item_ids"]) for r in found] == [(4, ["1", "3"])]
+    assert before == [0, 0, 2, 3]
