@@ -129,14 +129,14 @@ def _length(spans: list[tuple[int, int]]) -> int:
     return sum([end - start for start, end in spans])
 
 
-def _report(ids: pa.Array, found: list[tuple[int, list[tuple[int, int]], set[str]]], part: Fraction
-            ) -> pa.RecordBatch:
+def _report(keys: dict[str, pa.Array], found: list[tuple[int, list[tuple[int, int]], set[str]]],
+            part: Fraction) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array([size for size, _, _ in found], pa.int64()),
+        [*keys.values(), pa.array([size for size, _, _ in found], pa.int64()),
          pa.array([_length(spans) for _, spans, _ in found], pa.int64()),
          pa.array([sorted(items) for _, _, items in found], pa.list_(pa.string())),
          pa.array([_is_contaminated(size, spans, part) for size, spans, _ in found], pa.bool_())],
-        ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"])
+        [*keys, "n_words", "n_hit", "item_ids", "contaminated"])
 
 
 _REPORT = "n_words long, n_hit long, item_ids array<string>, contaminated boolean"
@@ -157,27 +157,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     part = Fraction(str(min_part))
     portions = _portions(benchmark, table_bytes)
     first, second = next(portions), next(portions, None)
-    kind = docs.schema["doc_id"].dataType.simpleString()
     if second is not None:
-        numbered = _numbered(docs.select("doc_id", "text"))
-        hits = _search_in_turns(numbered, itertools.chain([first, second], portions), window)
-
-        def merge(batches):
-            for batch in batches:
-                ids, sizes, spans, items = batch.columns
-                yield _report(ids, [
-                    (size, _merged((s["start"], s["end"]) for s in own), set(names))
-                    for size, own, names in zip(sizes.to_pylist(), spans.to_pylist(),
-                                                items.to_pylist(), strict=True)], part)
-
-        return hits.drop("row").mapInArrow(merge, f"doc_id {kind}, {_REPORT}")
+        return _search_in_turns(_numbered(docs.select("doc_id", "text")),
+                                itertools.chain([first, second], portions), window, part).drop("row")
     sent = docs.sparkSession.sparkContext.broadcast(first)
 
     def search(batches):
         tables = pattern_tables(sent.value, window)
         for batch in batches:
-            yield _report(batch.column(0), list(_search(batch.column(1).to_pylist(), tables)), part)
+            yield _report({"doc_id": batch.column(0)}, list(_search(batch.column(1).to_pylist(), tables)), part)
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, {_REPORT}")
 
 
@@ -190,9 +180,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return spark.read.parquet(written)
 
 
-def _search_in_turns(numbered: DataFrame, portions: Iterable[list[tuple[str, str]]], window: int
-                     ) -> DataFrame:
-    """``row, doc_id, n_words, spans, items`` of every document, with the hits of all portions.
+def _search_in_turns(numbered: DataFrame, portions: Iterable[list[tuple[str, str]]], window: int,
+                     part: Fraction) -> DataFrame:
+    """``row`` and the columns of ``find_contamination``, with the hits of all portions.
 
     Each portion is sent out, searched for in all documents and dropped before the next but one is
     read.  What it hits is written; from the second portion on that is only rows with hits.
@@ -221,10 +211,19 @@ def _search_in_turns(numbered: DataFrame, portions: Iterable[list[tuple[str, str
         written.append(scratch_path(spark, "hits"))
         texts.mapInArrow(search, schema).write.parquet(written[-1])
         sent.destroy()
-    return (spark.read.schema(schema).parquet(*written).groupBy("row", "doc_id", "n_words")
+    hits = (spark.read.schema(schema).parquet(*written).groupBy("row", "doc_id", "n_words")
             .agg(F.flatten(F.collect_list("spans")).alias("spans"),
                  F.flatten(F.collect_list("items")).alias("items")))
 
+    def merge(batches):
+        for batch in batches:
+            rows, ids, *found = batch.columns
+            yield _report({"row": rows, "doc_id": ids}, [
+                (size, _merged((s["start"], s["end"]) for s in spans), set(items))
+                for size, spans, items in zip(*[c.to_pylist() for c in found], strict=True)], part)
+
+    return hits.mapInArrow(merge, f"row long, doc_id {kind}, {_REPORT}")
+
 
 def contamination_digest(found: DataFrame) -> DataFrame:
     """The result of ``find_contamination`` with the items as a count and a SHA-256 digest."""
@@ -234,11 +233,27 @@ def contamination_digest(found: DataFrame) -> DataFrame:
         "item_ids")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                      min_part: float = 0.05, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """``docs`` without its contaminated documents; columns stay as they are.
 
-    Only the ids of contaminated documents are shuffled against the documents.
+    Every row is judged by its own text, so null and repeated ids make no difference.  The options
+    are those of ``find_contamination``.
     """
-    bad = (find_contamination(docs, benchmark, **options).where("contaminated")
-           .select(F.col("doc_id").alias("contaminated_id")).distinct())
-    return docs.join(bad, docs["doc_id"] == bad["contaminated_id"], "left_anti")
+    part = Fraction(str(min_part))
+    portions = _portions(benchmark, table_bytes)
+    first, second = next(portions), next(portions, None)
+    if second is not None:
+        numbered = _numbered(docs)
+        found = _search_in_turns(numbered, itertools.chain([first, second], portions), window, part)
+        return numbered.join(found.where("contaminated"), "row", "left_anti").select("doc.*")
+    sent = docs.sparkSession.sparkContext.broadcast(first)
+
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = pattern_tables(sent.value, window)
+        for texts in batches:
+            yield pa.array([not _is_contaminated(size, spans, part)
+                            for size, spans, _ in _search(texts.to_pylist(), tables)], pa.bool_())
+
+    return docs.where(is_clean("text"))

@@ -68,12 +68,14 @@ def test_agrees_on_the_corpus(spark, data_dir):
     assert brute_force(hit[:5], passages) == {r["doc_id"]: found[r["doc_id"]] for r in hit[:5]}
 
 
-def test_drops_only_contaminated_documents(spark):
-    docs = documents(spark, [*TEXTS, (None, PASSAGE), (12, "clean")])
+@pytest.mark.parametrize("table_bytes", [1 << 20, 10])
+def test_drops_only_contaminated_documents(spark, table_bytes):
+    docs = documents(spark, [*TEXTS, (None, PASSAGE), (None, "clean"), (12, "clean"), (12, PASSAGE)])
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    left = drop_contaminated(docs, items)
-    assert left.columns == docs.columns
-    assert {r["doc_id"] for r in left.collect()} == {None, 1, 2, 3, 4, 7, 10, 12}
+    left = drop_contaminated(docs, items, table_bytes=table_bytes)
+    assert left.schema == docs.schema
+    assert (sorted((r["doc_id"] or 0, r["text"] == PASSAGE) for r in left.collect())
+            == [(k, False) for k in (0, 1, 2, 3, 4, 7, 10, 12)])
 
 
 def test_empty_tables(spark):
