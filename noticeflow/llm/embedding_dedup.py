@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticeflow.llm.ranks import with_places
 from noticeflow.operators.households import connected_components
 from noticeflow.session import work_root
 
@@ -69,15 +70,12 @@ def _smallest_connected(near: np.ndarray, left: np.ndarray, right: np.ndarray
 
 
 def _tiled(nodes: DataFrame, tile: int, reach: float) -> DataFrame:
-    """Nodes with the pair of tiles ``(i, j)`` of their label that they are to be compared in."""
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    many = [r for r in sizes.where(F.col("n") > tile).select(
-        F.max(F.ceil(F.col("n") / tile)).alias("tiles")).collect() if r["tiles"]]
-    steps = int(many[0]["tiles"]) if many else 1
-    cuts = nodes.groupBy("label").agg(F.percentile_approx(
-        "axis", [k / steps for k in range(1, steps)] or [0.5], 10_000).alias("cuts"))
-    own = F.aggregate("cuts", F.lit(0), lambda n, cut: n + (F.col("axis") >= cut).cast("int"))
-    placed = nodes.join(cuts, "label").withColumn("tile", own).drop("cuts").checkpoint()
+    """Nodes with the pair of tiles ``(i, j)`` of their label that they are to be compared in.
+
+    A tile holds ``tile`` neighbours along the axis, so many equal values on it don't make one larger.
+    """
+    placed = (with_places(nodes, "label", "axis", "node").withColumn("tile", F.floor(F.col("pos") / tile))
+              .drop("pos", "size").checkpoint())
     spans = placed.groupBy("label", "tile").agg(F.min("axis").alias("low"), F.max("axis").alias("high"))
     other = spans.select("label", F.col("tile").alias("other"), F.col("low").alias("other_low"),
                          F.col("high").alias("other_high"))
@@ -96,7 +94,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, tile: int
     labels are compared.  A vector that is null, empty, zero or holds a null or non-finite component
     links with nothing, nor does a row without ``vec_id``; such rows are their own component.
     ``component_id`` is the smallest id reachable over links.  Vectors of different lengths don't
-    link.  A repeated row counts as another vector.
+    link.  A repeated row counts as another vector, and so does a different vector with the same id.
     """
     work_root(vectors.sparkSession)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
@@ -106,7 +104,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, tile: int
                   F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)), F.lit(False))
               & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)))
     nodes = (rows.where(usable).groupBy("label", "embedding")
-             .agg(F.min("vec_id").cast("long").alias("node"), F.count(F.lit(1)).alias("copies"))
+             .agg(F.min("vec_id").cast("long").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+             .withColumn("node", F.monotonically_increasing_id())
              .withColumn("size", F.size("embedding"))
              .withColumn("label", F.struct("label", "size"))).checkpoint()
     sample = {}
@@ -148,13 +147,14 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, tile: int
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("node != other").select(
         F.col("node").cast("string").alias("a"), F.col("other").cast("string").alias("b")))
-    named = groups.select(F.col("node").cast("long").alias("node"), "component")
-    smallest = named.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = groups.select(F.col("node").cast("long").alias("node"), "component").join(
+        nodes.select("node", "first_id"), "node")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = (nodes.join(links, "node", "left")
-               .join(named.join(smallest, "component").drop("component"), "node", "left")
+               .join(named.join(smallest, "component").select("node", "component_id"), "node", "left")
                .select(F.col("label.label").alias("label"), "embedding",
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component_id", "node").alias("component_id")))
+                       F.coalesce("component_id", "first_id").alias("component_id")))
     linked = rows.where(usable).join(classes, ["label", "embedding"])
     alone = rows.where(~usable).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"),

@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from noticeflow.llm.ranks import with_places
 from noticeflow.session import work_root
 
 ARITY = 3
@@ -74,22 +75,6 @@ def missing_nodes(first: int, last: int, size: int) -> Iterator[tuple[int, int]]
         first, last = first // ARITY, last // ARITY
 
 
-def _placed(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with ``pos``, a row's place in its ``tree`` from 0, and the tree's ``size``.
-
-    Rows are sorted in ranges, so a tree with very many rows is spread over many tasks.
-    """
-    lines = (rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-             .select("*", F.spark_partition_id().alias("part"),
-                     F.monotonically_increasing_id().alias("line")).checkpoint())
-    tree = Window.partitionBy("tree")
-    runs = (lines.groupBy("tree", "part").agg(F.min("line").alias("start"), F.count("line").alias("n"))
-            .select("tree", "part", F.sum("n").over(tree).alias("size"),
-                    (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("start")).alias("shift")))
-    return (lines.join(runs, ["tree", "part"]).withColumn("pos", F.col("line") + F.col("shift"))
-            .drop("part", "line", "shift"))
-
-
 def _nodes(leaves: DataFrame, lowest: int) -> DataFrame:
     """The nodes from level ``lowest`` up, and every root, of the trees with ``leaves``
     (``tree, size, pos, hash``)."""
@@ -159,11 +144,11 @@ def prove_rows(rows: DataFrame, source: Column, key: Column, leaf: Column, **car
     tree = F.when(source.isNull(), "").otherwise(F.concat(F.lit("="), source.cast("string")))
     hashed = rows.select(tree.alias("tree"), key.alias("key"), leaf.alias("hash"),
                          F.struct(F.lit(0), *[c.alias(n) for n, c in carried.items()]).alias("carried"))
-    leaves = _placed(hashed.checkpoint(), "key", "hash").withColumn(
+    leaves = with_places(hashed.checkpoint(), "tree", "key", "hash").withColumn(
         "block", F.floor(F.col("pos") / ARITY ** LEVELS)).checkpoint()
     below = _nodes(leaves.select("tree", "size", "pos", "hash"), LEVELS)
-    sources = _placed(below.where("is_root").select(
-        F.lit(_TOP).alias("tree"), F.col("tree").alias("source"), "hash"), "source").checkpoint()
+    sources = with_places(below.where("is_root").select(
+        F.lit(_TOP).alias("tree"), F.col("tree").alias("source"), "hash"), "tree", "source").checkpoint()
     nodes = below.unionByName(_nodes(sources.drop("source"), 0))
 
     @F.pandas_udf("array<struct<level: int, pos: long>>")

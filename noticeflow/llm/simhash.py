@@ -50,17 +50,18 @@ def text_fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fp``: the fingerprint of every text, as a signed 64-bit integer."""
+    """``doc_id, text_hash, fp``: the fingerprint of every text, as a signed 64-bit integer."""
 
     def compute(batches):
         for batch in batches:
             found = [text_fingerprint(text, shingle) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))],
-                ["doc_id", "fp"])
+                [batch.column(0), batch.column(2), pa.array(np.array(found, np.uint64).view(np.int64))],
+                ["doc_id", "text_hash", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fp long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        compute, f"doc_id {kind}, text_hash long, fp long")
 
 
 def block_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -128,6 +129,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     have fingerprint zero and are linked like any other.  Repeated rows keep a row each; a null id
     never names a group that has another id.
     """
+    return _grouped(docs, shingle, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, fp, component_id`` of every row."""
     work_root(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -139,15 +146,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
                .withColumn("component", F.coalesce("component", F.col("fp").cast("string"))))
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = grouped.join(named, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(classes, "fp")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id; columns stay.
 
-    Rows that repeat that id stay as they are, and so does a document without id.
+    Every row is judged by its own text, so one that shares its id with a duplicate isn't lost.  Rows
+    that repeat the kept id within a group stay as they are, and so does a document without id.
     """
-    later = (near_duplicates(docs, **options).where(F.col("doc_id") != F.col("component_id"))
-             .select(F.col("doc_id").alias("later_id")))
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    later = (_grouped(docs, shingle, max_bits).where(F.col("doc_id") != F.col("component_id"))
+             .select(F.col("doc_id").alias("later_id"), F.col("text_hash").alias("later_hash")))
+    return docs.join(later, (docs["doc_id"] == later["later_id"])
+                     & (F.xxhash64(docs["text"]) == later["later_hash"]), "left_anti")

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
-from noticeflow.llm.embedding_dedup import close_pairs, embedding_duplicates, principal_axes
+from noticeflow.llm.embedding_dedup import (
+    _tiled, close_pairs, embedding_duplicates, principal_axes,
+)
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, tile string, unit string"
 
@@ -45,6 +47,23 @@ def test_agrees_with_all_pairs(spark, tile):
     assert got == brute_force(rows, 0.93)
 
 
+def test_different_vectors_with_one_id(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.02], 0),
+            (4, [0.01, 1.0], 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = embedding_duplicates(frame).select("vec_id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1)]
+
+
+def test_tiles_keep_their_size(spark):
+    rows = [(k, 0.5, "even") for k in range(130)] + [(200 + k, k / 9, "own") for k in range(9)]
+    nodes = spark.createDataFrame(rows, "node long, axis double, label string").selectExpr(
+        "node", "axis", "label", "1 AS copies", "array(axis) AS unit")
+    tiles = _tiled(nodes, 25, 0.2).where("i = j").groupBy("label", "i").count().collect()
+    assert max(r["count"] for r in tiles) == 25
+    assert {r["label"]: r["i"] for r in sorted(tiles, key=lambda r: r["i"])} == {"even": 5, "own": 0}
+
+
 def test_rows_without_id_and_empty_tables(spark):
     frame = spark.createDataFrame([(None, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1)],
                                   "vec_id long, embedding array<float>, label int")

@@ -92,3 +92,11 @@ def test_ids_that_repeat_or_miss(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in
                   simhash.near_duplicates(docs).collect()) == [(0, 3), (3, 3), (3, 3), (4, 4)]
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_unique_texts_that_share_an_id_stay(spark):
+    docs = documents(spark, [(1, "a b c d e"), (2, "a b c d e"), (2, "unlike all of the others"), (3, None),
+                             (4, ""), (4, "one more text of its own")])
+    assert sorted((r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs).collect()
+                  if r["text"]) == [(1, "a b c d e"), (2, "unlike all of the others"),
+                                    (4, "one more text of its own")]
