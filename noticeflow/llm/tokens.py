@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -23,8 +24,21 @@ def _byte_characters() -> dict[int, str]:
 
 
 BYTE_CHARACTERS = _byte_characters()
-#: Words on which the shortcut for letters must agree with the tokenizer before it is used.
-_PROBES = ("word", "Straße", "ÉLÈVE", "ciónque", "Ærøskøbing")
+#: Signs that a tokenizer never joins with letters or digits before them.
+_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_|~"
+#: Words on which the shortcuts must agree with the tokenizer before they are used.
+_PROBES = ("word", "Straße", "ÉLÈVE", "ciónque", "Ærøskøbing", "Word***", "x1,", "été.)", "A&&&")
+
+
+class _Known(dict):
+    """Words and their ids; unseen words are worked out when they are looked up."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self.work_out = work_out
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.work_out(word)
+        return ids
 
 
 class WordEncoder:
@@ -34,9 +48,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.stops = {stop: self._whole(stop) for stop in ".,"}
-        self.direct = all(self._letters(w.lower()) == self._whole(w) for w in _PROBES)
+        self.known = _Known(self._ids)
+        self.direct = True
+        self.direct = all(self._ids(w.lower()) == self._whole(w) for w in _PROBES)
+        self.known.clear()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -48,28 +63,34 @@ class WordEncoder:
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _ids(self, word: str) -> bytes:
-        """A word's ids.  Capitals, and a stop or comma after letters, don't change the ids of the
-        letters, so ``Word.`` is put together from ``word`` and ``.``."""
-        low = word.lower()
-        end = low[-1:] if low[-1:] in self.stops else ""
-        stem = low[:-1] if end else low
-        if self.direct and stem.isalpha() and (stem.isascii() or max(stem) < "\u0250"):
-            return (self.known.get(stem) or self._letters(stem)) + self.stops.get(end, b"")
+        """A word's ids.  Neither capitals nor signs behind a word change the ids of its letters, so
+        ``Word***`` is put together from ``word`` and ``***``."""
+        if self.direct:
+            if word.isalpha() and _is_latin(word):
+                low = word.lower()
+                return self._letters(word) if low == word else self.known[low]
+            stem = word.rstrip(_SIGNS)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                return self.known[stem] + self.known[word[len(stem):]]
         return self._whole(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        # A table of the texts' own words is small enough to be fast.
-        own = {word: self.known.get(word) for word in set().union(*split)}
-        new = [word for word, ids in own.items() if ids is None]
-        if len(self.known) + len(new) > MAX_WORDS:
+        if len(self.known) > MAX_WORDS:
             self.known.clear()
-        own.update((word, self._ids(word)) for word in new)
-        self.known.update((word, own[word]) for word in new)
-        whole = [any(s in text for s in self.special) for text in texts]  # may span words
-        return [self._whole(text) if odd else b"".join(map(own.__getitem__, words))
-                for text, words, odd in zip(texts, split, whole, strict=True)]
+        look_up, out = self.known.__getitem__, []
+        for text in texts:
+            if any(s in text for s in self.special):  # may span words
+                out.append(self._whole(text))
+                continue
+            if self.direct and _is_latin(text):
+                text = text.lower()
+            out.append(b"".join(map(look_up, text.replace("\n", " ").split(" "))))
+        return out
+
+
+def _is_latin(text: str) -> bool:
+    return text.isascii() or max(text) < "\u0250"
 
 
 @functools.lru_cache(maxsize=2)
