@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noticeflow import schema as S
 from noticeflow.operators import (
-    analytics, contacts, holdcounts, holds, households, loans, messages, pulls, quality, records,
-    sketches,
+    analytics, contacts, deliveries, duplicates, holdcounts, holds, households, loans, messages, pulls,
+    quality, queues, records, sketches,
 )
 from noticeflow.plans import export, runs, unsent
 from noticeflow.plans.render import export_lines as render_lines
-from noticeflow.session import scratch_path
+from noticeflow.session import scratch_path, work_root
 from noticeflow.sources import snapshot
 from noticeflow.sources.tables import SchemaMismatch, read_declared, read_tables, table_path
 from noticeflow.streaming import feeds as streams
@@ -378,6 +378,18 @@ def hold_pull_list(spark, root):
     return pulls.hold_pull_list(_t(spark, root), SNAPSHOT_AS_OF)
 
 
+def hold_queue_positions(spark, root):
+    return queues.hold_queue_positions(_t(spark, root), SNAPSHOT_AS_OF)
+
+
+def renewal_decisions(spark, root):
+    return queues.renewal_decisions(_t(spark, root), SNAPSHOT_AS_OF, TZ)
+
+
+def duplicate_bibs(spark, root):
+    return duplicates.duplicate_bibs(_t(spark, root))
+
+
 # Notices with a memory -------------------------------------------------------------------------
 
 def _sent(spark: SparkSession, root: str) -> DataFrame:
@@ -388,6 +400,15 @@ def notice_response(spark, root):
     return messages.notice_response(_t(spark, root), _sent(spark, root))
 
 
+def contact_repair_list(spark, root):
+    return deliveries.contact_repair_list(_t(spark, root), _sent(spark, root))
+
+
+def unusual_notice_days(spark, root):
+    work_root(spark)
+    return deliveries.unusual_notice_days(_sent(spark, root))
+
+
 def unsent_notices(spark, root):
     run = unsent.unsent_notice_export(spark, _checked(spark, root), _sent(spark, root),
                                       SNAPSHOT_AS_OF, scratch_path(spark, "exports"), TZ)
@@ -397,7 +418,7 @@ def unsent_notices(spark, root):
 
 def patron_messages(spark, root):
     """Today's messages; notices that need printed mail are written beside them."""
-    t = _t(spark, root)
+    t = _checked(spark, root)
     known = messages.sent_before(t, _sent(spark, root), SNAPSHOT_AS_OF, TZ)
     held, lent = unsent.stage_unsent(spark, t, known, SNAPSHOT_AS_OF, TZ)
     numbers = messages.message_numbers(t).checkpoint()

@@ -23,44 +23,51 @@ from noticeflow.operators.records import item_links
 from noticeflow.sources.tables import Tables
 
 
-def record_hold_counts(t: Tables, exact: bool = False) -> DataFrame:
+def record_hold_counts(t: Tables, exact: bool = False, with_rows: bool = False) -> DataFrame:
     """``(record_id, a, b)``: waiting holds and all holds per record, from one pass over the holds.
 
-    ``exact`` counts each hold id once, should the table repeat rows.  Nothing is joined before the
-    first aggregation, so however many holds one record has, each task sends on a single row for it.
+    ``exact`` counts each hold id once, should the table repeat rows; ``with_rows`` then adds the counts
+    of all rows as ``rows_a`` and ``rows_b``.  Nothing is joined before the first aggregation, so
+    however many holds one record has, each task sends on a single row for it.
     """
-    holds = t.holds.select("record_id", "id", (F.col("status") == S.WAITING).alias("waiting"))
+    waiting = (F.col("status") == S.WAITING).alias("waiting")
+    holds = t.holds.select("record_id", "id", waiting)
+    more = []
     if exact:
-        holds = holds.groupBy("record_id", "id").agg(F.max("waiting").alias("waiting"))
+        holds = holds.groupBy("record_id", "id").agg(
+            F.max("waiting").alias("waiting"), F.count(F.when(F.col("waiting"), 1)).alias("waiting_rows"),
+            F.count(F.lit(1)).alias("rows"))
+        more = [F.sum("waiting_rows").alias("rows_a"), F.sum("rows").alias("rows_b")]
     return holds.groupBy("record_id").agg(
-        F.count(F.when(F.col("waiting"), F.lit(1))).alias("a"), F.count(F.lit(1)).alias("b"))
+        F.count(F.when(F.col("waiting"), F.lit(1))).alias("a"), F.count(F.lit(1)).alias("b"),
+        *(more if with_rows else []))
 
 
-def with_hold_counts(df: DataFrame, t: Tables, exact: bool = False,
-                     counts: DataFrame | None = None) -> DataFrame:
-    """Add ``a``, the item's waiting holds, and ``b``, the bib's holds (0 where there are none).
-
-    ``counts`` may supply ``record_hold_counts`` already computed.
-    """
+def _with_counts(df: DataFrame, counts: DataFrame, key: str, names: tuple[str, ...]) -> DataFrame:
     # Asking for both counts on both sides keeps the two joins on one and the same aggregate,
     # which Spark then computes once.
-    counts = (counts if counts is not None else record_hold_counts(t, exact)).where("a <= b")
-    items = counts.select(F.col("record_id").alias("item_record_id"), "a")
-    bibs = counts.select(F.col("record_id").alias("bib_record_id"), "b")
-    return (df.join(bibs, "bib_record_id", "left")
-            .join(items, "item_record_id", "left")
-            .withColumn("a", F.coalesce("a", F.lit(0).cast("long")))
-            .withColumn("b", F.coalesce("b", F.lit(0).cast("long"))))
+    names = tuple(n for n in names if n in counts.columns)
+    own = counts.where("a <= b").select(F.col("record_id").alias(key), *names)
+    return df.join(own, key, "left").withColumns(
+        {n: F.coalesce(n, F.lit(0).cast("long")) for n in names})
+
+
+def with_item_holds(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``a``, the waiting holds of ``item_record_id`` (0 where there are none)."""
+    return _with_counts(df, counts, "item_record_id", ("a", "rows_a"))
+
+
+def with_bib_holds(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``b``, the holds of ``bib_record_id`` (0 where there are none)."""
+    return _with_counts(df, counts, "bib_record_id", ("b", "rows_b"))
 
 
-def inflated_item_holds(weight=None):
-    w = F.lit(1) if weight is None else weight
-    return F.col("a") * F.greatest(F.col("b"), F.lit(1)) * w
+def inflated_item_holds(weight=None, a="a", b="b"):
+    return F.col(a) * F.greatest(F.col(b), F.lit(1)) * (F.lit(1) if weight is None else weight)
 
 
-def inflated_bib_holds(weight=None):
-    w = F.lit(1) if weight is None else weight
-    return F.col("b") * F.greatest(F.col("a"), F.lit(1)) * w
+def inflated_bib_holds(weight=None, a="a", b="b"):
+    return F.col(b) * F.greatest(F.col(a), F.lit(1)) * (F.lit(1) if weight is None else weight)
 
 
 def hold_counts(t: Tables, exact: bool = False) -> DataFrame:
@@ -73,7 +80,8 @@ def hold_counts(t: Tables, exact: bool = False) -> DataFrame:
              .join(item_links(t, primary_only=False).select("item_record_id", "bib_record_id"),
                    "item_record_id")
              .distinct())
-    counted = with_hold_counts(pairs, t, exact)
+    counts = record_hold_counts(t, exact)
+    counted = with_item_holds(with_bib_holds(pairs, counts), counts)
     if exact:
         item_holds, bib_holds = F.col("a"), F.col("b")
     else:

@@ -9,8 +9,9 @@ All four loan feeds share one plan and differ only in the due-date predicate:
 * ``renewal_window``  due today, tomorrow or the day after.
 
 The plan starts from the loans that pass the predicate (pushed into the scan as a timestamp
-range), joins patron, item, record numbers, barcodes, bib links and title candidates, joins the
-per-record hold counts, and aggregates per notice group.  Groups are keyed by the raw record
+range) and joins them to all that is known of the patron, then of the item, then of the bib: numbers,
+balance, barcodes, links, title candidates and per-record hold counts.  It then aggregates per notice
+group.  Groups are keyed by the raw record
 numbers and local due date; the text forms are derived after the aggregation, which is the same
 grouping because each formatting is one-to-one.
 """
@@ -31,10 +32,10 @@ from noticeflow.functions.columns import (
 )
 from noticeflow.functions.predicates import as_of_date, due_days_between
 from noticeflow.operators.holdcounts import (
-    inflated_bib_holds, inflated_item_holds, with_hold_counts,
+    inflated_bib_holds, inflated_item_holds, record_hold_counts, with_bib_holds, with_item_holds,
 )
 from noticeflow.operators.records import (
-    item_barcodes, item_links, record_numbers_of, title_candidates, with_titles,
+    item_barcodes, item_links, join_split, record_numbers_of, title_candidates, with_titles,
 )
 from noticeflow.sources.tables import Tables
 
@@ -47,39 +48,42 @@ DuePredicate = Callable[[Column], Column]
 
 
 def loan_notice_rows(t: Tables, tz: str, due: DuePredicate | None = None,
-                     titles: DataFrame | None = None, barcodes: DataFrame | None = None
-                     ) -> DataFrame:
-    """Joined loan rows before grouping, with their multiplicities.
+                     titles: DataFrame | None = None, barcodes: DataFrame | None = None,
+                     counts: DataFrame | None = None) -> DataFrame:
+    """Joined loan rows before grouping, with their multiplicities and hold counts.
+
+    Columns: the group keys, ``item_record_id``, ``bib_record_id``, the multiplicities
+    ``barcode_rows`` and ``title_rows``, the item's waiting holds ``a`` and the bib's holds ``b``.
+    ``titles``, ``barcodes`` and ``counts`` may be supplied already computed (a stream computes them
+    once instead of once per micro-batch).
 
-    Columns: the group keys, ``item_record_id``, ``bib_record_id`` and the multiplicities
-    ``barcode_rows`` and ``title_rows``.  ``titles`` and ``barcodes`` may be supplied already
-    computed (a stream computes them once instead of once per micro-batch).
+    What belongs to a patron, an item or a bib is joined first, so the loans are shuffled once for each.
     """
     loans = t.checkout.select("patron_record_id", "item_record_id", "due_gmt",
                               F.col("loanrule_code_num").alias("loan_rule"),
                               F.col("renewal_count").alias("renewals"))
     if due is not None:
         loans = loans.where(due(F.col("due_gmt")))
-    patrons = t.patron_record.select(F.col("id").alias("patron_record_id"), "owed_amt")
-    items = t.item_record.select(F.col("id").alias("item_record_id"))
-    # Two joins in a row on the patron would keep Spark from splitting a card with very many loans,
-    # so a join on the item stands between them.
-    rows = (loans
-            .join(patrons, "patron_record_id")
-            .join(items, "item_record_id")
-            .join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
-                  "patron_record_id")
-            .join(record_numbers_of(t, S.ITEM, "item_record_id", "item_num"), "item_record_id")
-            .join(barcodes if barcodes is not None else item_barcodes(t), "item_record_id")
-            .join(item_links(t, primary_only=False).select("item_record_id", "bib_record_id"),
-                  "item_record_id"))
-    rows = with_titles(rows, titles if titles is not None else title_candidates(t))
-    rows = rows.join(record_numbers_of(t, S.BIB, "bib_record_id", "bib_num"), "bib_record_id",
-                     "left")
+    counts = counts if counts is not None else record_hold_counts(t)
+    links = item_links(t, primary_only=False).select("item_record_id", "bib_record_id")
+    patrons = (t.patron_record.select(F.col("id").alias("patron_record_id"), "owed_amt")
+               .join(record_numbers_of(t, S.PATRON, "patron_record_id", "patron_num"),
+                     "patron_record_id"))
+    items = (t.item_record.select(F.col("id").alias("item_record_id"))
+             .join(record_numbers_of(t, S.ITEM, "item_record_id", "item_num"), "item_record_id")
+             .join(barcodes if barcodes is not None else item_barcodes(t), "item_record_id")
+             .join(links, "item_record_id"))
+    bibs = (links.select("bib_record_id").distinct()
+            .join(record_numbers_of(t, S.BIB, "bib_record_id", "bib_num"), "bib_record_id", "left"))
+    bibs = with_titles(bibs, titles if titles is not None else title_candidates(t))
+    rows = join_split(loans, patrons, "patron_record_id")
+    rows = join_split(rows, with_item_holds(items, counts), "item_record_id")
+    rows = join_split(rows, with_bib_holds(bibs, counts), "bib_record_id")
     return rows.select(
         "patron_num", "item_barcode", "title", local_date("due_gmt", tz).alias("due_day"),
         "item_num", money("owed_amt").alias("money_owed"), "loan_rule", "renewals", "bib_num",
-        "item_record_id", "bib_record_id", "barcode_rows", "title_rows")
+        "item_record_id", "bib_record_id", "barcode_rows", "title_rows",
+        *[c for c in ("a", "b", "rows_a", "rows_b") if c in rows.columns])
 
 
 def inflated_sums() -> list[Column]:
@@ -88,33 +92,38 @@ def inflated_sums() -> list[Column]:
             F.sum(inflated_bib_holds(weight)).alias("bib_holds")]
 
 
-def _inflated(rows: DataFrame, t: Tables) -> DataFrame:
-    return with_hold_counts(rows, t).groupBy(*GROUP_KEYS).agg(*inflated_sums())
-
-
-def _exact(rows: DataFrame, t: Tables) -> DataFrame:
+def _exact(rows: DataFrame) -> DataFrame:
     """Each group counts the distinct holds of its distinct items and of its distinct bibs.
 
     Hold ids are unique to one record.  So each joined row gives an entry for its item and one for
-    its bib, repeated entries are merged, and the rest are added up.
+    its bib, repeated entries are merged, and the rest are added up.  If the rows also have counts of
+    repeated hold rows, ``reported_item_holds`` and ``reported_bib_holds`` are summed in the same pass.
     """
-    entries = F.array(
-        F.struct(F.lit(True).alias("is_item"), F.col("item_record_id").alias("id"),
-                 F.col("a").alias("holds")),
-        F.struct(F.lit(False).alias("is_item"), F.col("bib_record_id").alias("id"),
-                 F.col("b").alias("holds")))
-    per_record = (with_hold_counts(rows, t, exact=True)
-                  .select(*GROUP_KEYS, F.explode(entries).alias("entry"))
+    both = "rows_a" in rows.columns
+    weight = F.col("barcode_rows") * F.col("title_rows")
+    reported = [of(weight, "rows_a", "rows_b") if both else F.lit(0).cast("long")
+                for of in (inflated_item_holds, inflated_bib_holds)]
+    entries = F.array(*[F.struct(F.lit(is_item).alias("is_item"), F.col(of).alias("id"),
+                                 F.col(holds).alias("holds"), as_reported.alias("reported"))
+                        for is_item, of, holds, as_reported in (
+                            (True, "item_record_id", "a", reported[0]),
+                            (False, "bib_record_id", "b", reported[1]))])
+    per_record = (rows.select(*GROUP_KEYS, F.explode(entries).alias("entry"))
                   .groupBy(*GROUP_KEYS, "entry.is_item", "entry.id")
-                  .agg(F.max("entry.holds").alias("holds")))
+                  .agg(F.max("entry.holds").alias("holds"), F.sum("entry.reported").alias("reported")))
+
+    def sums(of: str) -> list[Column]:
+        return [F.sum(F.when(F.col("is_item"), F.col(of))), F.sum(F.when(~F.col("is_item"), F.col(of)))]
+
+    names = ["item_holds", "bib_holds"]
+    more = [c.alias(f"reported_{n}") for c, n in zip(sums("reported"), names, strict=True)] if both else []
     return per_record.groupBy(*GROUP_KEYS).agg(
-        F.sum(F.when(F.col("is_item"), F.col("holds"))).alias("item_holds"),
-        F.sum(F.when(~F.col("is_item"), F.col("holds"))).alias("bib_holds"))
+        *[c.alias(n) for c, n in zip(sums("holds"), names, strict=True)], *more)
 
 
 def notices_from_groups(groups: DataFrame, as_of: dt.datetime, tz: str,
-                        with_days_late: bool) -> DataFrame:
-    """Text forms of aggregated notice groups, hold counts with zero as NULL."""
+                        with_days_late: bool, *more: str) -> DataFrame:
+    """Text forms of aggregated notice groups, hold counts with zero as NULL, and ``more`` columns."""
     cols = [
         record_no(S.PATRON, "patron_num").alias("patron_no"),
         F.col("item_barcode"), F.col("title"),
@@ -128,17 +137,27 @@ def notices_from_groups(groups: DataFrame, as_of: dt.datetime, tz: str,
     ]
     if with_days_late:
         cols.append(days_late(as_of_date(as_of, tz), "due_day").alias("days_late"))
-    return groups.select(*cols)
+    return groups.select(*cols, *more)
 
 
 def loan_notices(t: Tables, as_of: dt.datetime, tz: str = "UTC", exact: bool = False,
                  due: DuePredicate | None = None, with_days_late: bool = True) -> DataFrame:
     """All loan notice groups (optionally restricted by ``due``), with ``days_late``."""
-    rows = loan_notice_rows(t, tz, due)
-    groups = _exact(rows, t) if exact else _inflated(rows, t)
+    rows = loan_notice_rows(t, tz, due, counts=record_hold_counts(t, exact))
+    groups = _exact(rows) if exact else rows.groupBy(*GROUP_KEYS).agg(*inflated_sums())
     return notices_from_groups(groups, as_of, tz, with_days_late)
 
 
+def differing_hold_counts(t: Tables, as_of: dt.datetime, tz: str, due: DuePredicate) -> DataFrame:
+    """Notice groups whose reported hold counts differ from the exact ones, with both, from one pass."""
+    rows = loan_notice_rows(t, tz, due, counts=record_hold_counts(t, exact=True, with_rows=True))
+    groups = _exact(rows).where("item_holds <> reported_item_holds OR bib_holds <> reported_bib_holds")
+    reported = [F.col(f"reported_{c}").alias(c) for c in ("item_holds", "bib_holds")]
+    exact = [zero_as_null(c).cast("long").alias(f"exact_{c}") for c in ("item_holds", "bib_holds")]
+    return notices_from_groups(groups.select(*GROUP_KEYS, *reported, *exact), as_of, tz, False,
+                               "exact_item_holds", "exact_bib_holds")
+
+
 def sort_notices(df: DataFrame) -> DataFrame:
     """File order of the loan feeds: patron number ascending, in binary text order."""
     return df.orderBy(F.col("patron_no").asc_nulls_last())

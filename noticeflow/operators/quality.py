@@ -116,16 +116,7 @@ def shared_phone_numbers(t: Tables) -> DataFrame:
 
 def hold_count_inflation(t: Tables, as_of: dt.datetime, tz: str = "UTC") -> DataFrame:
     """Overdue notice groups whose reported hold counts differ from the distinct-hold counts."""
-    reported = loans.overdue_window(t, as_of, tz, ordered=False)
-    exact = loans.overdue_window(t, as_of, tz, exact=True, ordered=False)
-    keys = loans.NOTICE_KEYS
-    cond = [reported[k].eqNullSafe(exact[k]) for k in keys]
-    joined = reported.join(exact, cond)
-    differs = (~reported["item_holds"].eqNullSafe(exact["item_holds"])
-               | ~reported["bib_holds"].eqNullSafe(exact["bib_holds"]))
-    return joined.where(differs).select(
-        *[reported[k] for k in keys],
-        reported["item_holds"].alias("reported_item_holds"),
-        reported["bib_holds"].alias("reported_bib_holds"),
-        exact["item_holds"].alias("exact_item_holds"),
-        exact["bib_holds"].alias("exact_bib_holds"))
+    found = loans.differing_hold_counts(t, as_of, tz, loans.overdue_window_days().due(as_of, tz))
+    return found.select(
+        *loans.NOTICE_KEYS, F.col("item_holds").alias("reported_item_holds"),
+        F.col("bib_holds").alias("reported_bib_holds"), "exact_item_holds", "exact_bib_holds")

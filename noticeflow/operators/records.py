@@ -36,6 +36,19 @@ def item_links(t: Tables, primary_only: bool) -> DataFrame:
     return link.select("item_record_id", "bib_record_id", "bibs_display_order")
 
 
+def join_split(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``side`` on ``key`` so that Spark can split a value that very many rows have.
+
+    Spark splits a skewed value only where it shuffles both sides for the join.  A side put together by
+    joins on ``key`` is dealt out by it already and would not be shuffled again.  A second condition,
+    true whenever the keys are equal, asks for another deal.
+    """
+    def with_check(df: DataFrame) -> DataFrame:
+        return df.withColumn("key_check", F.col(key) % 1024)
+
+    return with_check(rows).join(with_check(side), [key, "key_check"], how).drop("key_check")
+
+
 def _count_rows() -> Column:
     return F.count(F.lit(1))
 

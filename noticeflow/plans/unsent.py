@@ -68,7 +68,11 @@ def stage_unsent(spark: SparkSession, t: Tables, known: DataFrame, as_of: dt.dat
 
 def unsent_notice_export(spark: SparkSession, t: Tables, sent: DataFrame, as_of: dt.datetime,
                          root: str, tz: str = "UTC") -> UnsentRun:
-    """Write and log the notices not sent before.  A feed whose files fail is not logged."""
+    """Write and log the notices not sent before.
+
+    A rerun replaces what its instant has logged, also if it finds nothing.  A feed whose files fail
+    logs nothing new and keeps what it had logged.
+    """
     earlier = read_log(spark, root).where(F.col("run") < _run_key(as_of))
     known = messages.sent_before(t, sent, as_of, tz).unionByName(
         earlier.select(*messages.NOTICE_KEY)).distinct()
@@ -80,9 +84,12 @@ def unsent_notice_export(spark: SparkSession, t: Tables, sent: DataFrame, as_of:
     files = run_feeds(spark, t, FEEDS, as_of, root, tz, builders={
         "holds_ready": lambda _t, _as_of, _tz: held.select(*S.READY_HOLD_COLUMNS),
         "overdue_window": of_feed(messages.OVERDUE), "renewal_window": of_feed(messages.RENEW)})
-    written = messages.notice_keys(held, lent).where(
-        F.col("feed").isin([FEEDS[f] for f in files.written]))
-    (written.withColumn("run", F.lit(_run_key(as_of))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(log_path(root)))
+    run, feed = _run_key(as_of), F.col("feed")
+    written = [FEEDS[f] for f in files.written]
+    # Written apart before the run's folder is replaced, as the old part of a failed feed is read from it.
+    part = messages.notice_keys(held, lent).where(feed.isin(written)).unionByName(
+        read_log(spark, root).where((F.col("run") == run) & ~feed.isin(written))
+        .select(*messages.NOTICE_KEY)).checkpoint()
+    part.write.mode("overwrite").parquet(os.path.join(log_path(root), f"run={run}"))
     logged = read_log(spark, root).where(F.col("run") == _run_key(as_of))
     return UnsentRun(held, lent, files, logged.select(*messages.NOTICE_KEY))

@@ -84,9 +84,8 @@ def _overdue_groups(t: Tables, as_of: dt.datetime, tz: str, days: tuple[int, int
 
     def aggregate(batch: DataFrame) -> DataFrame:
         rows = loans.loan_notice_rows(t.replace(checkout=batch), tz, due, titles=titles,
-                                      barcodes=barcodes)
-        counted = holdcounts.with_hold_counts(rows, t, counts=counts)
-        return counted.groupBy(*loans.GROUP_KEYS).agg(*loans.inflated_sums())
+                                      barcodes=barcodes, counts=counts)
+        return rows.groupBy(*loans.GROUP_KEYS).agg(*loans.inflated_sums())
 
     return aggregate
 

@@ -1,5 +1,6 @@
 """Notices with a memory, messages, the pull list and the hold backlog, by hand-worked rows."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -49,6 +50,27 @@ def test_only_notices_that_reached_nobody_are_sent_again(spark, t):
         HOLD, SOON}
 
 
+def test_a_rerun_replaces_its_log(spark, t, out_dir, monkeypatch):
+    everything = log(spark, *[(ts("2024-01-31 12:00:00"), feed, patron, item, due, "delivered")
+                              for feed, patron, item, due in (("holds", 1, 13, None), ("overdue", 1, 11, DUE),
+                                                              ("renew", 2, 12, ts("2024-02-03 04:00:00")))])
+
+    def run(sent):
+        return {tuple(r) for r in unsent.unsent_notice_export(spark, t, sent, AS_OF, out_dir).logged.collect()}
+
+    assert run(log(spark)) == {HOLD, LATE, SOON}
+    real = unsent.run_feeds
+
+    def without_overdue(*args, **options):
+        files = real(*args, **options)
+        return dataclasses.replace(files, written=[f for f in files.written if f != "overdue_window"])
+
+    monkeypatch.setattr(unsent, "run_feeds", without_overdue)
+    assert run(everything) == {LATE}
+    monkeypatch.undo()
+    assert run(everything) == set()
+
+
 def test_a_run_remembers_what_it_sent(spark, t, out_dir):
     def run(as_of):
         found = unsent.unsent_notice_export(spark, t, log(spark), as_of, out_dir)
