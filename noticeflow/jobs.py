@@ -17,7 +17,7 @@ from noticeflow.operators import (
     analytics, contacts, deliveries, duplicates, holdcounts, holds, households, loans, messages, pulls,
     quality, queues, records, sketches,
 )
-from noticeflow.plans import export, runs, unsent
+from noticeflow.plans import export, purge, runs, unsent
 from noticeflow.plans.render import export_lines as render_lines
 from noticeflow.session import scratch_path, work_root
 from noticeflow.sources import snapshot
@@ -409,6 +409,12 @@ def unusual_notice_days(spark, root):
     return deliveries.unusual_notice_days(_sent(spark, root))
 
 
+def patron_purge(spark, root):
+    """Write the patron data without long-lapsed patrons to a new folder and count what went."""
+    return purge.purge_patrons(spark, _checked(spark, root), _sent(spark, root), SNAPSHOT_AS_OF,
+                               scratch_path(spark, "purged"))
+
+
 def unsent_notices(spark, root):
     run = unsent.unsent_notice_export(spark, _checked(spark, root), _sent(spark, root),
                                       SNAPSHOT_AS_OF, scratch_path(spark, "exports"), TZ)
