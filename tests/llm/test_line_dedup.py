@@ -1,6 +1,12 @@
 import random
 
-from noticeflow.llm.line_dedup import aligned_blocks, dedup_lines, longest_chain
+from noticeflow.llm.line_dedup import (
+    aligned_blocks,
+    aligned_lines,
+    dedup_lines,
+    longest_chain,
+    repeated_blocks,
+)
 from tests.llm.frames import documents, with_clashing_columns
 
 
@@ -70,17 +76,28 @@ def test_deleted_lines_remain_in_their_first_document(spark):
 
 
 def test_agrees_with_comparing_every_run_of_lines(spark):
+    """Every long shared run goes; other lines go only between two such runs of one earlier document."""
     draw = random.Random(7)
     pool = [line(f"s{k}_", draw.choice([3, 12, 30, 55])) for k in range(25)]
-    texts = {k: "\n".join(draw.choice(pool) for _ in range(draw.randrange(1, 12))) for k in range(1, 40)}
-    want = {}
-    for doc, text in texts.items():
-        lines = text.split("\n")
-        runs = {(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
-                if len(" ".join(lines[a:b]).split()) >= 50
-                and any("\n" + "\n".join(lines[a:b]) + "\n" in f"\n{texts[k]}\n" for k in range(1, doc))}
-        want[doc] = "\n".join(own for k, own in enumerate(lines) if not any(a <= k < b for a, b in runs))
-    assert texts_after(spark, texts) == want
+    texts = {k: [draw.choice(pool) for _ in range(draw.randrange(1, 12))] for k in range(1, 40)}
+    blocks = {r["doc_id"]: r["blocks"] for r in repeated_blocks(
+        documents(spark, {k: "\n".join(lines) for k, lines in texts.items()})).collect()}
+    kept = texts_after(spark, {k: "\n".join(lines) for k, lines in texts.items()})
+    between = 0
+    for doc, lines in texts.items():
+        shared = [(a, b, k, c) for k in range(1, doc) for a in range(len(lines))
+                  for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 50
+                  for c in range(len(texts[k])) if texts[k][c:c + b - a] == lines[a:b]]
+        in_runs = {at for a, b, _, _ in shared for at in range(a, b)}
+        gone = {at for block in blocks.get(doc, []) for at in range(block["start"], block["end"])}
+        assert kept[doc] == "\n".join(own for at, own in enumerate(lines) if at not in gone)
+        assert in_runs <= gone
+        for at in gone - in_runs:
+            between += 1
+            assert any(b <= at < e and c + b - a <= there < g and texts[k][there] == lines[at]
+                       for a, b, k, c in shared for e, _, m, g in shared if k == m
+                       for there in range(len(texts[k])))
+    assert between
 
 
 def test_patience_alignment():
@@ -90,6 +107,27 @@ def test_patience_alignment():
     def place(start, first_start, times=1):
         return {"start": start, "end": start + 1, "first_start": first_start, "times": times,
                 "first_times": 1}
-    blocks = aligned_blocks([place(0, 4), place(1, 5), place(2, 0), place(4, 5, 2)])
-    assert blocks == [{"start": 0, "end": 2, "first_start": 4}, {"start": 2, "end": 3, "first_start": 0},
-                      {"start": 4, "end": 5, "first_start": 5}]
+    in_order, moved = aligned_blocks([place(0, 4), place(1, 5), place(2, 0), place(4, 5, 2)])
+    assert in_order == [{"start": 0, "end": 2, "first_start": 4}]
+    assert moved == [{"start": 2, "end": 3, "first_start": 0}, {"start": 4, "end": 5, "first_start": 5}]
+
+
+def test_lines_between_aligned_passages_are_aligned_in_turn(spark):
+    one, two = "\n".join([A, B, C]), "\n".join([D, E, line("f")])
+    got = texts_after(spark, {
+        1: f"{one}\nold\nshort\n\nsigned\n{two}\ntail",
+        2: f"{one}\nnew\n short\nown\n\nsigned\n{two}\nmore\ntail",  # short and signed in order
+        3: f"{two}\nnew\nshort\nsigned\n{one}",  # passages the other way round: no gap to align
+        4: f"short\n{one}\nsigned"})  # only one passage
+    assert got[2] == "new\nown\n\nmore\ntail"
+    assert got[3] == "new\nshort\nsigned"
+    assert got[4] == "short\nsigned"
+
+
+def test_only_lines_in_the_same_order_are_aligned():
+    assert aligned_lines([1, 2, 3], [1, 9, 3]) == [(0, 0), (2, 2)]
+    assert aligned_lines([5, 1, 2, 3, 6], [7, 3, 1, 2, 8]) == [(1, 2), (2, 3)]
+    assert aligned_lines([0, 4, 0], [4, 0, 0]) == [(1, 0)]
+    assert aligned_lines([5, 4, 4, 6], [7, 4, 4, 8]) == []  # nothing is unique
+    assert aligned_lines([5, 4, 1, 4, 6], [7, 4, 1, 4, 8]) == [(1, 1), (2, 2), (3, 3)]
+    assert aligned_lines([], [1]) == []
