@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noticeflow import schema as S
 from noticeflow.operators import (
-    analytics, contacts, deliveries, duplicates, holdcounts, holds, households, loans, messages, pulls,
+    analytics, borrowing, contacts, deliveries, duplicates, holdcounts, holds, households, loans, messages, pulls,
     quality, queues, records, sketches,
 )
 from noticeflow.plans import export, purge, runs, unsent
@@ -356,6 +356,13 @@ def hold_placement_daily_stream(spark, root):
     return streams.read_hold_placement_daily(spark, paths)
 
 
+def notice_bursts_stream(spark, root):
+    paths = streams.StreamPaths(scratch_path(spark, "notice-bursts-stream"))
+    rows = stream_table(spark, "sent_notices", table_path(root, "sent_notices"))
+    _drain(streams.notice_bursts_stream(rows, paths, available_now=True))
+    return streams.read_notice_bursts(spark, paths)
+
+
 # Reports beyond the notice feeds ---------------------------------------------------------------
 
 def hold_expiry_notices(spark, root):
@@ -390,6 +397,11 @@ def duplicate_bibs(spark, root):
     return duplicates.duplicate_bibs(_t(spark, root))
 
 
+def co_borrowed_titles(spark, root):
+    work_root(spark)
+    return borrowing.co_borrowed_titles(_t(spark, root))
+
+
 # Notices with a memory -------------------------------------------------------------------------
 
 def _sent(spark: SparkSession, root: str) -> DataFrame:

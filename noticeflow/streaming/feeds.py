@@ -10,6 +10,9 @@
   and per placement day and branch, written to an ``AdditiveTable``, so a row arriving weeks late
   still adds to its window and no state grows with the history.  Distinct patrons per hour stay exact:
   batches write counts per (hour, patron), and patrons are counted when the table is read.
+* ``notice_bursts_stream``: several notices to one patron within hours.  Batches write the first and
+  last notice per (hour, patron), and bursts are put together when the table is read, so a late notice
+  can still join two of them.
 
 Static lookups (titles, barcodes, hold counts) are checkpointed once when a stream starts, so
 micro-batches read them instead of recomputing them from the source tables.
@@ -21,7 +24,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -156,3 +159,41 @@ def hold_placement_daily_stream(hold_rows: DataFrame, paths: StreamPaths,
 
 def read_hold_placement_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return AdditiveTable(paths.table, _DAILY_KEYS).read(spark)
+
+
+_BURST_KEYS = ("patron_record_id", "window_start")
+
+
+def _sent_hourly(batch: DataFrame) -> DataFrame:
+    return (batch.where(F.col("sent_gmt").isNotNull())
+            .groupBy("patron_record_id", F.window("sent_gmt", "1 hour").start.alias("window_start"))
+            .agg(F.min("sent_gmt").alias("first_sent_gmt"), F.max("sent_gmt").alias("last_sent_gmt"),
+                 F.count(F.lit(1)).alias("notices")))
+
+
+def notice_bursts_stream(sent_rows: DataFrame, paths: StreamPaths, available_now: bool = False,
+                         interval: str | None = None) -> StreamingQuery:
+    """First, last and number of notices per (patron, hour), kept current as notices are logged."""
+    sink = AdditiveTable(paths.table, _BURST_KEYS)
+    writer = (sent_rows.writeStream.foreachBatch(sink.writer(_sent_hourly))
+              .option("checkpointLocation", paths.checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_notice_bursts(spark: SparkSession, paths: StreamPaths, hours: int = 6, least: int = 3) -> DataFrame:
+    """Bursts of ``least`` notices or more, each sent less than ``hours`` after the one before it.
+
+    Notices of one hour always belong together (``hours`` is at least 1), so a patron has at most 24 rows a
+    day to put in order, however many notices a card gets.
+    """
+    hourly = (spark.read.parquet(paths.table).groupBy(*_BURST_KEYS)
+              .agg(F.min("first_sent_gmt").alias("first_sent_gmt"), F.max("last_sent_gmt").alias("last_sent_gmt"),
+                   F.sum("notices").alias("notices")))
+    in_order = Window.partitionBy("patron_record_id").orderBy("window_start")
+    begins = F.col("first_sent_gmt") >= F.lag("last_sent_gmt").over(in_order) + F.expr(f"INTERVAL {hours} HOURS")
+    return (hourly.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+            .withColumn("burst", F.sum("begins").over(in_order))
+            .groupBy("patron_record_id", "burst")
+            .agg(F.min("first_sent_gmt").alias("first_sent_gmt"), F.max("last_sent_gmt").alias("last_sent_gmt"),
+                 F.sum("notices").alias("notices"))
+            .where(F.col("notices") >= least).drop("burst"))

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noticeflow.schema import SCHEMAS
+from noticeflow.schema import SCHEMAS, SENT_NOTICES
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -23,7 +23,7 @@ def stream_table(spark: SparkSession, name: str, path: str,
     ``path`` is a folder new files land in, or a single file (read once, as one batch).
     The declared schema is applied, so files of another layout fail instead of streaming.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SENT_NOTICES if name == "sent_notices" else SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):

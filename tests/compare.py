@@ -12,7 +12,7 @@ from noticeflow.schema import TABLE_NAMES
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "sent_notices"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")

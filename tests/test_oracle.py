@@ -10,7 +10,8 @@ from tests.compare import assert_same, duck
 
 STATEMENTS = oracle_statements()
 CORE = ["sms_patrons", "sms_patrons_strict", "voice_patrons", "hold_counts_exact",
-        "referential_integrity", "barcode_disagreement", "hold_expiry_notices"]
+        "referential_integrity", "barcode_disagreement", "hold_expiry_notices", "co_borrowed_titles",
+        "notice_bursts_stream"]
 
 
 @pytest.fixture(scope="module")
