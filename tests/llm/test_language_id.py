@@ -1,3 +1,4 @@
+import math
 import os
 
 import numpy as np
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from noticeflow.llm import queries
 from noticeflow.llm.language_id import codewords, identify_language, train_language_id
-from tests.llm.frames import documents
+from tests.llm.frames import documents, with_clashing_columns
 
 
 def test_codewords_are_far_apart():
@@ -40,3 +41,22 @@ def test_one_language_or_none(spark):
     assert identify_language(texts, train_language_id(texts)).first()["lang_pred"] == "und"
     one = train_language_id(documents(spark, ["some words"], lang="en"))
     assert identify_language(texts, one).first()["lang_pred"] == "en"
+
+
+def test_null_and_repeated_ids_and_the_nearest_codeword(spark):
+    """Each row gets the language whose codeword has the least weighted loss, summed bit by bit."""
+    model = train_language_id(documents(spark, ["the cat and the dog"] * 3, lang="en").union(
+        documents(spark, ["der Hund und die Katze"] * 3, lang="de")).union(
+        documents(spark, ["le chat et le chien"] * 3, lang="fr")))
+    texts = [(None, "the dog"), (4, "der Hund"), (4, "le chien"), (4, "le chien"), (5, "chat and Katze")]
+    want = []
+    for doc, text in texts:
+        margins = model.margins(text)
+        loss = {lang: sum(trust * math.log(1 + math.exp(-bit * margin)) for bit, margin, trust
+                          in zip(word, margins, model.trust, strict=True))
+                for lang, word in zip(model.languages, model.code, strict=True)}
+        want.append((doc or 0, min(loss, key=loss.get)))
+    docs = with_clashing_columns(documents(spark, texts), "lang_pred", "score", "ambiguous")
+    got = [(r[0] or 0, r[1]) for r in identify_language(docs, model).select("doc_id", "lang_pred").collect()]
+    assert sorted(got) == sorted(want)
+    assert sorted(want)[:4] == [(0, "en"), (4, "de"), (4, "fr"), (4, "fr")]
