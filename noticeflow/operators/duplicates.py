@@ -1,15 +1,19 @@
 """Catalogue records that seem to describe one work, found by the words they share.
 
 Records with the same words are one set.  Two different sets match if they share at least a given part
-of all their distinct words.  Only sets that can match are compared: of two matching sets, each has one of
-its rarest few words in common with the other's rarest few, and neither is much larger than the other.
-So the sets are joined on those rare words and the sizes that fit, and then checked.
+of all their distinct words.
+
+Of two short sets that match, each has at most two words that the other lacks.  So every short set is
+filed under what is left of it without any one or two of its words, and all that is filed in one place
+is linked to the smallest set there.  That takes no pairs, however common the words are.  Longer sets
+have too many such parts.  They are joined on a few rare words at once and the sizes that fit, and then
+checked.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticeflow import schema as S
@@ -17,6 +21,11 @@ from noticeflow.operators.households import connected_components
 from noticeflow.session import work_root
 from noticeflow.sources.tables import Tables
 
+#: Rare words that two longer sets must have in common to be compared.
+RARE_TOGETHER = 3
+#: Stand for rare words where fewer are shared.  No word has a space.
+_NO_WORDS = [f" {k}" for k in range(RARE_TOGETHER)]
+
 
 def bib_texts(t: Tables) -> DataFrame:
     """``bib_record_id, content``: titles, subtitles and authors; plain titles where no MARC title is."""
@@ -39,33 +48,91 @@ def word_sets(texts: DataFrame) -> DataFrame:
         return text.str.normalize("NFKC")
 
     words = F.regexp_extract_all(F.lower(composed("content")), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
-    return (texts.select("bib_record_id", F.explode(words).alias("word")).distinct()
-            .groupBy("bib_record_id").agg(F.array_sort(F.collect_list("word")).alias("words")))
+    return (texts.select("bib_record_id", F.explode(words).alias("word"))
+            .groupBy("bib_record_id").agg(F.array_sort(F.collect_set("word")).alias("words")))
 
 
-def matching_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: the pairs of ``sets`` (``node, words``, all different) that share at least ``percent``
-    of all distinct words of both."""
-    each = sets.select("node", F.size("words").alias("n"), F.explode("words").alias("word"))
+def _shared_at_least(a: Column, b: Column, percent: int) -> Column:
+    """How many words two matching sets of ``a`` and ``b`` words have in common at least."""
+    return F.ceil((a + b) * percent / (100 + percent)).cast("int")
+
+
+def _most_missing(n: Column, percent: int) -> Column:
+    """How many of a set's ``n`` words a matching set can lack at most."""
+    return F.floor(n * (100 - percent) / 100).cast("int")
+
+
+def short_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links that connect the matching ones of ``sets`` (``node, words``, all different) from
+    which at most two words can be missing."""
+    n = F.size("words")
+    missing = _most_missing(n, percent)
+    # Places of the words left out, the later one first; 0 leaves out none.
+    parts = (sets.where(missing <= 2)
+             .select("node", "words", F.explode(F.sequence(F.lit(0), F.when(missing > 0, n).otherwise(0))).alias("i"))
+             .select("node", "words", "i", F.explode(F.sequence(
+                 F.lit(0), F.when((missing > 1) & (F.col("i") > 0), F.col("i") - 1).otherwise(0))).alias("j"))
+             .select("node", n.alias("n"), F.filter("words", lambda word, at: (at + 1 != F.col("i"))
+                                                    & (at + 1 != F.col("j"))).alias("part"))
+             .select("node", "n", F.size("part").alias("shared"), F.xxhash64("part").alias("key"),
+                     F.hash("part").alias("more")))
+    # Whatever matches a set by these words also matches the smallest set that has them.
+    smallest = F.first(F.struct("node", "n")).over(
+        Window.partitionBy("key", "more", "shared").orderBy("n", "node"))
+    return (parts.withColumn("to", smallest)
+            .where((F.col("node") != F.col("to.node"))
+                   & (F.col("shared") >= _shared_at_least(F.col("n"), F.col("to.n"), percent)))
+            .select(F.col("to.node").alias("a"), F.col("node").alias("b")).distinct())
+
+
+def _rare_together(ranked: DataFrame, width: Column) -> DataFrame:
+    """``ranked`` with a row for each ``RARE_TOGETHER`` of the first ``width`` of its ``words``, as ``key``."""
+    rows = ranked.withColumn("left", F.slice("words", 1, width)).withColumn("key", F.lit(0).cast("long")).drop("words")
+    others = [c for c in rows.columns if c not in ("left", "key")]
+    for _ in range(RARE_TOGETHER):
+        rows = (rows.select(*others, "left", "key", F.posexplode("left").alias("at", "word"))
+                .select(*others, F.slice("left", F.col("at") + 2, F.size("left")).alias("left"),
+                        F.xxhash64("key", "word").alias("key")))
+    return rows.drop("left")
+
+
+def long_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: the matching pairs of ``sets`` (``node, words``, all different) of which the larger one
+    can lack more than two words."""
+    # The smaller set of a pair can be short itself.
+    def most(n):
+        return F.floor(n * 100 / percent).cast("int")
+
+    long = sets.where(_most_missing(most(F.size("words")), percent) > 2)
+    each = long.select("node", F.explode("words").alias("word"))
     common = each.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
-    least = F.ceil(F.col("n") * percent / 100).cast("int")
-    ranked = (each.join(common, "word").groupBy("node", "n")
+    ranked = (each.join(common, "word").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("holders", "word"))).alias("ranked"))
-              .select("node", "n", F.explode(F.slice("ranked", 1, F.col("n") - least + 1)).alias("rare"))
-              .select("node", "n", F.col("rare.word").alias("word")))
-    # The smaller set of a pair looks for larger ones, size by size, so a word is split by sizes too.
-    most = F.floor(F.col("n") * 100 / percent).cast("int")
-    smaller = ranked.select(F.col("node").alias("a"), F.col("n").alias("own_n"), "word",
-                            F.explode(F.sequence("n", most)).alias("n"))
-    pairs = (smaller.join(ranked.withColumnRenamed("node", "b"), ["word", "n"])
+              .select("node", F.size("ranked").alias("n"),
+                      F.concat("ranked.word", F.array(*map(F.lit, _NO_WORDS))).alias("words")))
+    # Sets that share enough words share the first few of them within the rarest words of both.
+    larger = _rare_together(ranked.where(_most_missing(F.col("n"), percent) > 2),
+                            _most_missing(F.col("n"), percent) + RARE_TOGETHER)
+    smaller = (ranked.withColumnRenamed("n", "own_n")
+               .withColumn("n", F.explode(F.sequence("own_n", most(F.col("own_n")))))
+               .where(_most_missing(F.col("n"), percent) > 2))
+    smaller = _rare_together(smaller, F.col("own_n") + RARE_TOGETHER
+                             - _shared_at_least(F.col("own_n"), F.col("n"), percent))
+    pairs = (smaller.withColumnRenamed("node", "a").join(larger.withColumnRenamed("node", "b"), ["key", "n"])
              .where((F.col("own_n") < F.col("n")) | (F.col("a") < F.col("b"))).select("a", "b").distinct())
     shared = F.size(F.array_intersect("words_a", "words_b"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("words").alias("words_b")), "b")
+    return (pairs.join(long.select(F.col("node").alias("a"), F.col("words").alias("words_a")), "a")
+            .join(long.select(F.col("node").alias("b"), F.col("words").alias("words_b")), "b")
             .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared))
             .select("a", "b"))
 
 
+def matching_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links between ``sets`` (``node, words``, all different) that share at least ``percent`` of
+    all distinct words of both.  They connect all sets that match, directly or over further links."""
+    return short_links(sets, percent).unionByName(long_links(sets, percent))
+
+
 def duplicate_bibs(t: Tables, percent: int = 80) -> DataFrame:
     """``bib_record_id, group_id, waiting_holds`` of the records that match another one.
 

@@ -94,6 +94,39 @@ def test_duplicate_records_equal_those_of_all_pairs(spark, seed):
     assert rows(duplicates.duplicate_bibs(t)) == sorted(want, key=repr) and want
 
 
+@pytest.mark.parametrize("percent", [80, 60, 35])
+def test_short_and_long_word_sets_are_linked_like_all_pairs(spark, percent):
+    draw = random.Random(percent)
+    words = [f"w{k}" for k in range(60)]
+    sets = {frozenset(draw.sample(words, draw.randrange(1, 26))) for _ in range(25)}
+    while len(sets) < 160:  # near copies
+        sets.add(draw.choice(sorted(sets, key=sorted)) ^ set(draw.sample(words, draw.randrange(1, 4))))
+    sets = dict(enumerate(sorted((s for s in sets if s), key=sorted)))
+
+    def groups(links):
+        group = {k: k for k in sets}
+        for _ in sets:
+            before = dict(group)
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+            if group == before:
+                return group
+
+    match = {(a, b) for a, x in sets.items() for b, y in sets.items()
+             if a != b and 100 * len(x & y) >= percent * len(x | y)}
+    links = duplicates.matching_sets(spark.createDataFrame(
+        [(k, sorted(s)) for k, s in sets.items()], "node long, words array<string>"), percent).collect()
+    assert {tuple(link) for link in links} <= match and groups(links) == groups(match)
+    assert any(len(sets[a]) > 14 for a, _ in match)
+
+
+def test_links_of_a_long_series_grow_with_its_volumes_not_with_their_pairs(spark):
+    title = [f"w{k}" for k in range(9)]
+    volumes = spark.createDataFrame([(k, [*title, f"volume{k}"]) for k in range(300)],
+                                    "node long, words array<string>")
+    assert duplicates.matching_sets(volumes, 80).count() == 299
+
+
 def test_what_a_record_is_compared_by(spark):
     def title(record, content, tag="a", marc="245"):
         return {"record_id": record, "marc_tag": marc, "tag": tag, "content": content}
