@@ -8,6 +8,7 @@ most of a text is a table lookup.  The ids equal those of ``Tokenizer.encode`` o
 from __future__ import annotations
 
 import functools
+import itertools
 from array import array
 from collections.abc import Callable
 
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps at once, about 170 MB.
 MAX_WORDS = 1_000_000
+#: Words whose ids a worker keeps after a task, about 15 MB.
+COMMON_WORDS = 100_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -74,10 +77,18 @@ class WordEncoder:
                 return self.known[stem] + self.known[word[len(stem):]]
         return self._whole(word)
 
+    def keep_common(self) -> None:
+        """Forget all words but those met first, which are mostly the common ones.  Workers outlive a task,
+        and what they hold is missing for other work."""
+        if len(self.known) > COMMON_WORDS:
+            common = _Known(self._ids)
+            common.update(itertools.islice(self.known.items(), COMMON_WORDS))
+            self.known = common
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > MAX_WORDS:
-            self.known.clear()
+            self.keep_common()
         look_up, out = self.known.__getitem__, []
         for text in texts:
             if any(s in text for s in self.special):  # may span words

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from noticeflow.llm import tokens
 from noticeflow.llm.packing import pack_documents, plan_packing
 from tests.llm.frames import documents, with_clashing_columns
 
@@ -38,6 +39,16 @@ def test_plan_places_every_rank_once_and_stays_near_the_bound(seed):
     assert sequences[-1][1] <= 1.02 * sum(k * n for k, n in counts.items()) / 256 + 1
 
 
+def test_rare_words_are_forgotten_after_a_task(monkeypatch):
+    monkeypatch.setattr(tokens, "COMMON_WORDS", 50)
+    encoder = tokens.WordEncoder(PATH)
+    text = " ".join(f"common{k % 20} rare{k}" for k in range(400))
+    before = encoder.encode([text])
+    encoder.keep_common()
+    assert len(encoder.known) == 50 and "common7" in encoder.known
+    assert encoder.encode([text]) == before == [np.array(ids_of(text)[:-1], "<u4").tobytes()]
+
+
 def test_plan_of_lengths_that_cannot_share():
     assert sum(r.n for r in plan_packing({6: 5}, 10)) == 5
     assert plan_packing({}, 10) == []
